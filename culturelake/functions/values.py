@@ -52,10 +52,10 @@ def text_to_date(c: Column | str) -> Column:
     iso = F.when(
         s.rlike(ISO_DATE_PATTERN),
         F.when(
-            F.length(s) == 10, F.try_to_date(s, F.lit("yyyy-MM-dd"))
+            F.length(s) == 10, F.try_to_date(s, "yyyy-MM-dd")
         ).otherwise(F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))),
     )
-    day_first = F.when(s.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(s, F.lit("dd/MM/yyyy")))
+    day_first = F.when(s.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(s, "dd/MM/yyyy"))
     serial_n = s.try_cast("int")
     serial = F.when(
         s.rlike(SERIAL_DAY_PATTERN) & (serial_n <= MAX_SERIAL_DAY),

@@ -159,3 +159,18 @@ SELECT CAST(CAST(DateTime AS DATE) AS TIMESTAMP) AS measurement_date,
        parameter_name, avg(v) AS avg_value
 FROM long GROUP BY ALL
 """
+
+SENSOR_HOURLY_METRICS_SQL = """
+WITH w AS (
+  SELECT * EXCLUDE (LightSensor, Tank50_Temp, Tank50_Conductivity, Tank50_Level)
+  FROM sensor_wide
+  WHERE DateTime IS NOT NULL AND DateTime >= CAST(DATE '{as_of_date}' - INTERVAL {days} DAY AS TIMESTAMP)
+), long AS (
+  SELECT * FROM w UNPIVOT INCLUDE NULLS (v FOR parameter_name IN (COLUMNS(* EXCLUDE (DateTime))))
+)
+SELECT date_trunc('hour', DateTime) AS hour_bucket,
+       avg(v) FILTER (WHERE parameter_name LIKE '%\\_temp' ESCAPE '\\') AS avg_temp,
+       avg(v) FILTER (WHERE parameter_name LIKE '%\\_ph' ESCAPE '\\') AS avg_ph,
+       avg(v) FILTER (WHERE parameter_name LIKE '%\\_do' ESCAPE '\\') AS avg_do
+FROM long GROUP BY 1
+"""
