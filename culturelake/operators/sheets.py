@@ -408,3 +408,24 @@ m AS (SELECT path, list_filter([CASE WHEN NOT list_bool_or(list_transform(hs, la
                                lambda x: x IS NOT NULL) AS missing FROM h)
 SELECT path, missing, 'warning' AS severity FROM m WHERE len(missing) > 0
 """
+
+
+def _ingest_harvest_sql() -> str:
+    cols = []
+    for header, name in HARVEST_HEADERS.items():
+        cell = _hcell_sql(header)
+        if name == "date":
+            cols.append(f"CAST({_date_sql(cell)} AS TIMESTAMP) AS date")
+        elif name in HARVEST_NUMERIC:
+            cols.append(f"{_num_sql(cell)} AS {name}")
+        else:
+            cols.append(f"{cell} AS {name}")
+    return (
+        _HARVEST_ROWS_SQL
+        + "SELECT "
+        + ", ".join(cols)
+        + ", d.path AS source_file, d.modified_at AS file_modification_time, DATE '{run_date}' AS processing_date FROM d"
+    )
+
+
+INGEST_HARVEST_WORKBOOKS_SQL = _ingest_harvest_sql()
