@@ -109,22 +109,22 @@ def particle_partitions(rows: DataFrame) -> DataFrame:
     )
 
 
-INGEST_PARTICLE_FILES_SQL = """
+_PARTICLE_SQL = """
 WITH folders AS (
   SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder_path, max(modified_at) AS folder_time
   FROM landed_files GROUP BY 1
 ), files AS (
   SELECT path AS file_path, regexp_extract(path, '^flowcam/([^/]+)/([^/]+)/([^/]+)$', 1) AS algae_type,
-         regexp_extract(path, '^flowcam/([^/]+)/([^/]+)/([^/]+)$', 2) AS folder, f.folder_time
+         regexp_extract(path, '^flowcam/([^/]+)/([^/]+)/([^/]+)$', 2) AS folder, f.folder_time,
+         l.modified_at AS file_time
   FROM landed_files l JOIN folders f ON f.folder_path = regexp_extract(l.path, '^(.*)/[^/]*$', 1)
   WHERE regexp_matches(path, '^flowcam/([^/]+)/([^/]+)/([^/]+)$')
     AND regexp_extract(path, '^flowcam/([^/]+)/([^/]+)/([^/]+)$', 1) IN ('pt', 'nano', 'algae health', 'TS', 'TW')
-    AND lower(path) LIKE '%.lst' AND size_bytes > 0
-    AND f.folder_time BETWEEN TIMESTAMPTZ '{as_of}+00' - INTERVAL {days_back} DAY AND TIMESTAMPTZ '{as_of}+00'
+    AND lower(path) LIKE '%.lst' AND size_bytes > 0 {window}
 ), t AS (
   SELECT p.file_path, p.line_no, replace(p.line, chr(65533), '') AS clean,
-         regexp_extract_all(replace(p.line, chr(65533), ''), '[^\\s\\x1c-\\x1f\\x{{85}}\\x{{a0}}]+') AS tok,
-         f.algae_type, f.folder, f.folder_time
+         regexp_extract_all(replace(p.line, chr(65533), ''), '[^\\s\\x1c-\\x1f\\x{85}\\x{a0}]+') AS tok,
+         f.algae_type, f.folder, f.{date_col} AS date_time
   FROM particle_lines p JOIN files f USING (file_path)
 )
 SELECT file_path, line_no, tok[1] AS timestamp, tok[2] AS particle_id,
@@ -132,7 +132,15 @@ SELECT file_path, line_no, tok[1] AS timestamp, tok[2] AS particle_id,
             THEN TRY_CAST(tok[3] AS DOUBLE) ELSE 0.0 END AS area,
        algae_type,
        coalesce(nullif(regexp_extract(folder, '(\\d+)\\.', 1), ''), 'unknown') AS tpu_id,
-       coalesce(nullif(regexp_extract(folder, '\\.(\\d{{2}})', 1), ''), 'unknown') AS reactor_id,
-       CAST(timezone('UTC', folder_time) AS DATE) AS processing_date
+       coalesce(nullif(regexp_extract(folder, '\\.(\\d{2})', 1), ''), 'unknown') AS reactor_id,
+       CAST(timezone('UTC', date_time) AS DATE) AS processing_date
 FROM t WHERE NOT starts_with(clean, '#') AND len(tok) >= 3
 """
+
+# Reference SQL of the look-back ingest; fill {as_of} (UTC) and {days_back}.
+INGEST_PARTICLE_FILES_SQL = _PARTICLE_SQL.replace(
+    "{window}",
+    "AND f.folder_time BETWEEN TIMESTAMPTZ '{as_of}+00' - INTERVAL {days_back} DAY AND TIMESTAMPTZ '{as_of}+00'",
+).replace("{date_col}", "folder_time")
+# Reference SQL of the incremental ingest: every qualifying file, dated by its own time.
+INGEST_PARTICLE_INCREMENTAL_SQL = _PARTICLE_SQL.replace("{window}", "").replace("{date_col}", "file_time")

@@ -17,6 +17,7 @@ from culturelake.operators import density
 from culturelake.session import fresh_dir
 from culturelake.sinks import writers
 from culturelake.sources.lake import read_lake_range as _read_range
+from culturelake.sources.lake import read_text_csv
 from culturelake.tables import DENSITY_READINGS, read_table
 
 DENSITY_SCHEMA = T.StructType(
@@ -115,6 +116,31 @@ def read_lake_range(
     return rows.select(*DENSITY_SCHEMA.fieldNames())
 
 
+def load_csv_to_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: T.StructType = DENSITY_SCHEMA,
+    mode: str = "replace",
+    location: str | None = None,
+) -> DataFrame:
+    """Load landed CSV batches (headers may differ in order) into a named table.
+
+    Columns are bound by header name and typed as the table declares; NaN
+    doubles load as NULL and no row index column is added.  ``mode`` is
+    ``replace``, ``append`` or ``fail``.  Returns the table.
+    """
+    text = read_text_csv(spark, path)
+    typed = []
+    for field in schema.fields:
+        c = F.col(field.name).cast(field.dataType)
+        if isinstance(field.dataType, T.DoubleType):
+            c = F.nanvl(c, F.lit(None).cast("double"))
+        typed.append(c.alias(field.name))
+    writers.load_to_table(text.select(*typed), table, mode, location)
+    return spark.table(table)
+
+
 EXPORT_CSV_SQL = "SELECT * FROM density_readings"
 READ_LAKE_RANGE_SQL = "SELECT * FROM density_readings WHERE date >= DATE '{from_date}' AND date < DATE '{to_date}'"
 LAND_RAW_CSV_SQL = """

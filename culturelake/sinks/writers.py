@@ -100,3 +100,4 @@ def load_to_table(df: DataFrame, table: str, mode: str = "replace", location: st
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(table)
+

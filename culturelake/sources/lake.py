@@ -27,7 +27,9 @@ def read_lake_range(
     return spark.read.schema(schema).parquet(path).where((c >= lo) & (c < hi))
 
 
-def read_text_csv(spark: SparkSession, paths: Sequence[str] | str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def read_text_csv(
+    spark: SparkSession, paths: Sequence[str] | str, required: Sequence[str] = REQUIRED_COLUMNS, recursive: bool = True
+) -> DataFrame:
     """Read CSV batches with headers into text columns, binding columns by header name.
 
     Files may list their columns in different orders or carry extra columns;
@@ -40,9 +42,9 @@ def read_text_csv(spark: SparkSession, paths: Sequence[str] | str, required: Seq
     if isinstance(paths, str):
         paths = [paths]
     first_lines = (
-        spark.read.option("lineSep", "\n")
+        spark.read.option("recursiveFileLookup", str(recursive).lower())
         .text(list(paths))
-        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        .select(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "[+]", "%2B")).alias("file"), F.col("_metadata.file_block_start").alias("start"),
                 "value", F.monotonically_increasing_id().alias("_pos"))
         .where(F.col("start") == 0)
         .groupBy("file")
@@ -57,7 +59,8 @@ def read_text_csv(spark: SparkSession, paths: Sequence[str] | str, required: Seq
             raise ValueError(f"Missing required columns: {missing} in {row['files'][:3]}")
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         frames.append(
-            spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(list(row["files"]))
+            spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
+            .csv(list(row["files"]))
         )
     out = frames[0]
     for f in frames[1:]:
