@@ -6,12 +6,17 @@ instant after the covered season, so the reports describe its last weeks.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culturelake.operators import analytics, density, sensors, sheets
 from culturelake.plans import warehouse
-from culturelake.quality import checks
+from culturelake.quality import alerts, checks
+from culturelake.session import fresh_dir
+from culturelake.sinks import tables
+from culturelake.sources import files, sql
 from culturelake.tables import (
     DENSITY_READINGS,
     LANDED_FILES,
@@ -169,3 +174,58 @@ def source_freshness(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     }
     loads = {"density": F.col("ingested_at"), "weather": F.col("fetch_timestamp"), "files": F.col("modified_at")}
     return checks.source_freshness(loads, tables, F.lit(as_of).cast("timestamp"))
+
+
+def file_inventory(spark: SparkSession, base_dir: str, prefix: str = "", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Landed files under ``prefix`` with size and whole-day age; empty files left out."""
+    return files.file_inventory(read_table(spark, base_dir, LANDED_FILES), F.lit(as_of).cast("timestamp"), prefix)
+
+
+def partition_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed folder: counts, size distribution, clutter and missing days."""
+    return files.partition_health(read_table(spark, base_dir, LANDED_FILES))
+
+
+def sensor_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentinel readings, outages and conflicting repeats of the sensor feed."""
+    return alerts.sensor_alerts(read_table(spark, base_dir, SENSOR_WIDE))
+
+
+def sql_query(
+    spark: SparkSession,
+    base_dir: str,
+    query: str = (
+        "SELECT d.tpu_id, t.tpu_name, count(*) AS reactor_days, avg(d.avg_algae_density) AS mean_density "
+        "FROM fact_density_daily d JOIN dim_tpu t ON t.tpu_id = d.tpu_id "
+        "WHERE d.measurement_date >= :since GROUP BY d.tpu_id, t.tpu_name"
+    ),
+    params: dict | None = None,
+) -> DataFrame:
+    """Run a caller's SELECT with named parameters over the warehouse models."""
+    sql.register_views(
+        {
+            "fact_density_daily": warehouse.fact_density_daily(spark, base_dir),
+            "tpu_daily_density": warehouse.tpu_daily_density(spark, base_dir),
+            "fact_sensor_daily": warehouse.fact_sensor_daily(spark, base_dir),
+            "fact_weather_daily": warehouse.fact_weather_daily(spark, base_dir),
+            "fact_growth": warehouse.fact_growth(spark, base_dir),
+            "fact_harvest": warehouse.fact_harvest(spark, base_dir),
+            "dim_tpu": warehouse.dim_tpu(spark, base_dir),
+        }
+    )
+    return sql.sql_query(spark, query, params if params is not None else {"since": datetime.date(2024, 6, 1)})
+
+
+def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) -> DataFrame:
+    """Create a working copy of the daily density fact, delete reactor-days
+    without a density, re-band High from ``threshold`` and return the table."""
+    location = fresh_dir(spark, "tables")
+    table = "density_bands_" + location.rsplit("/", 1)[-1][:12]
+    warehouse.fact_density_daily(spark, base_dir).createOrReplaceTempView("_density_source")
+    tables.execute(spark, f"CREATE TABLE {table} USING parquet LOCATION '{location}/v0' AS SELECT * FROM _density_source")
+    tables.delete(spark, table, "avg_algae_density IS NULL", location=f"{location}/v1")
+    tables.update(
+        spark, table, {"density_category": "'High'"}, "avg_algae_density >= :threshold",
+        params={"threshold": threshold}, location=f"{location}/v2",
+    )
+    return spark.table(table)

@@ -44,8 +44,9 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS
         F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("int").alias("_files"),
     )
     cond = [df[k].eqNullSafe(sizes[f"_key{i}"]) for i, k in enumerate(keys)]
+    hashable = [df[f.name] for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
     salted = df.join(sizes, on=cond, how="left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_files"))
+        "_salt", F.pmod(F.xxhash64(*hashable), F.col("_files"))
     )
     spread = salted.repartition(n, *[df[k] for k in keys], F.col("_salt"))
     return spread.drop("_salt", "_files", *[f"_key{i}" for i in range(len(keys))])
