@@ -36,19 +36,29 @@ def sensor_tag(name: str, pattern: re.Pattern[str], default: str = "1") -> str:
     return m.group(1) if m else default
 
 
-def _long_rows(wide: DataFrame, names: Sequence[str], value_of) -> Column:
-    """An array of (parameter_name, tpu, reactor, value) structs, one per sensor."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("parameter_name"),
-                F.lit(sensor_tag(n, TPU_TAG)).alias("tpu"),
-                F.lit(sensor_tag(n, REACTOR_TAG)).alias("reactor"),
-                value_of(n).alias("value"),
-            )
-            for n in names
-        ]
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def long_rows_sql(names: Sequence[str], value_sql=lambda n: f"CAST({quote(n)} AS DOUBLE)") -> str:
+    """SQL for an array of (parameter_name, tpu, reactor, value) structs, one per sensor.
+
+    The array is written as one SQL expression rather than built column by
+    column, so a feed with hundreds of sensors plans in one parse.
+    """
+    items = ", ".join(
+        f"named_struct('parameter_name', {_text(n)}, 'tpu', {_text(sensor_tag(n, TPU_TAG))}, "
+        f"'reactor', {_text(sensor_tag(n, REACTOR_TAG))}, 'value', {value_sql(n)})"
+        for n in names
     )
+    if not items:
+        return "CAST(array() AS array<struct<parameter_name:string,tpu:string,reactor:string,value:double>>)"
+    return f"array({items})"
 
 
 def unpivot_sensors(wide: DataFrame, fixed: Sequence[str] = FIXED_COLUMNS) -> DataFrame:
@@ -59,7 +69,7 @@ def unpivot_sensors(wide: DataFrame, fixed: Sequence[str] = FIXED_COLUMNS) -> Da
     """
     names = sensor_columns(wide, fixed)
     keep = [c for c in fixed if c in wide.columns]
-    long = wide.select(*keep, F.inline(_long_rows(wide, names, lambda n: F.col(f"`{n}`").cast("double"))))
+    long = wide.select(*keep, F.inline(F.expr(long_rows_sql(names))))
     return long.select(
         *keep,
         "parameter_name",
@@ -77,54 +87,49 @@ def sensor_readings(wide: DataFrame, fixed: Sequence[str] = FIXED_COLUMNS) -> Da
     """
     names = sensor_columns(wide, fixed)
     long = wide.where(F.col("DateTime").isNotNull()).select(
-        F.col("DateTime").alias("timestamp"),
-        F.inline(_long_rows(wide, names, lambda n: F.col(f"`{n}`").cast("double"))),
-    )
-    return long.select(
-        "timestamp", F.col("tpu").cast("int").alias("tpu_id"), "parameter_name", "value"
-    )
-
-
-def _aggregate_then_unpivot(wide: DataFrame, bucket: Column, bucket_name: str, names: Sequence[str]) -> DataFrame:
-    agg = wide.where(F.col("DateTime").isNotNull()).groupBy(bucket.alias(bucket_name)).agg(
-        *[F.avg(F.col(f"`{n}`").cast("double")).alias(f"_m{i}") for i, n in enumerate(names)]
+        F.col("DateTime").alias("timestamp"), F.inline(F.expr(long_rows_sql(names)))
     )
-    index = {n: f"_m{i}" for i, n in enumerate(names)}
-    return agg.select(bucket_name, F.inline(_long_rows(agg, names, lambda n: F.col(index[n]))))
+    return long.select("timestamp", F.col("tpu").cast("int").alias("tpu_id"), "parameter_name", "value")
 
 
 def fact_sensor_daily(wide: DataFrame, fixed: Sequence[str] = FIXED_COLUMNS) -> DataFrame:
     """Daily mean of each sensor: (measurement_date as midnight timestamp, tpu_id,
-    parameter_name, avg_value); sentinels and repeated scans count like any value."""
+    parameter_name, avg_value); sentinels and repeated scans count like any value.
+
+    The unpivot feeds a partial aggregate directly, so each task ships one row
+    per day and sensor it saw; raw long rows never cross the network.
+    """
     names = sensor_columns(wide, fixed)
-    long = _aggregate_then_unpivot(wide, day_start(F.col("DateTime")), "measurement_date", names)
-    return long.select(
-        "measurement_date",
-        F.col("tpu").cast("int").alias("tpu_id"),
-        "parameter_name",
-        F.col("value").alias("avg_value"),
+    long = wide.where(F.col("DateTime").isNotNull()).select(
+        day_start(F.col("DateTime")).alias("measurement_date"), F.inline(F.expr(long_rows_sql(names)))
     )
+    daily = long.groupBy("measurement_date", "tpu", "parameter_name").agg(F.avg("value").alias("avg_value"))
+    return daily.select("measurement_date", F.col("tpu").cast("int").alias("tpu_id"), "parameter_name", "avg_value")
 
 
-def _suffix_sum_count(names: Sequence[str], suffix: str):
-    cols = [n for n in names if n.endswith(suffix)]
-    if not cols:
+def suffix_columns(wide: DataFrame, suffix: str, fixed: Sequence[str] = FIXED_COLUMNS) -> list[str]:
+    """Sensor columns whose name ends in ``suffix``."""
+    return [n for n in sensor_columns(wide, fixed) if n.endswith(suffix)]
+
+
+def _pooled_sum_count(names: Sequence[str]) -> tuple[Column, Column]:
+    if not names:
         return F.lit(None).cast("double"), F.lit(0).cast("bigint")
-    total = sum((F.coalesce(F.sum(F.col(f"`{n}`").cast("double")), F.lit(0.0)) for n in cols), F.lit(0.0))
-    count = sum((F.count(F.col(f"`{n}`")) for n in cols), F.lit(0))
-    return total, count
+    total = " + ".join(f"coalesce(sum(CAST({quote(n)} AS DOUBLE)), 0D)" for n in names)
+    count = " + ".join(f"count({quote(n)})" for n in names)
+    return F.expr(total), F.expr(count)
 
 
 def sensor_hourly_metrics(wide: DataFrame, since: Column, fixed: Sequence[str] = FIXED_COLUMNS) -> DataFrame:
     """Hourly means over all TPUs of sensors named *_temp, *_ph and *_do.
 
     Keeps scans with DateTime >= ``since`` (no upper bound).  Each mean pools
-    every matching column's non-null values in the hour.
+    every matching column's non-null values in the hour; the sums and counts
+    are one partial aggregate over the wide scans.
     """
-    names = sensor_columns(wide, fixed)
     aggs = []
     for label, suffix in (("temp", "_temp"), ("ph", "_ph"), ("do", "_do")):
-        total, count = _suffix_sum_count(names, suffix)
+        total, count = _pooled_sum_count(suffix_columns(wide, suffix, fixed))
         aggs += [total.alias(f"_s_{label}"), count.alias(f"_n_{label}")]
     hourly = (
         wide.where(F.col("DateTime").isNotNull() & (F.col("DateTime") >= since))
@@ -142,9 +147,14 @@ def sensor_hourly_metrics(wide: DataFrame, since: Column, fixed: Sequence[str] =
 
 def sensor_values(wide: DataFrame, suffix: str, fixed: Sequence[str] = FIXED_COLUMNS) -> DataFrame:
     """One ``value`` row per scan (with a DateTime) and sensor column ending in ``suffix``."""
-    names = [n for n in sensor_columns(wide, fixed) if n.endswith(suffix)]
-    arr = F.array(*[F.col(f"`{n}`").cast("double") for n in names]) if names else F.array().cast("array<double>")
-    return wide.where(F.col("DateTime").isNotNull()).select(F.explode(arr).alias("value"))
+    names = suffix_columns(wide, suffix, fixed)
+    arr = f"array({', '.join(f'CAST({quote(n)} AS DOUBLE)' for n in names)})" if names else "CAST(array() AS array<double>)"
+    return wide.where(F.col("DateTime").isNotNull()).select(F.explode(F.expr(arr)).alias("value"))
+
+
+def pooled_count(wide: DataFrame, suffix: str, fixed: Sequence[str] = FIXED_COLUMNS) -> Column:
+    """Aggregate: non-null values over all sensor columns ending in ``suffix``."""
+    return _pooled_sum_count(suffix_columns(wide, suffix, fixed))[1]
 
 
 FACT_SENSOR_DAILY_SQL = """

@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culturelake.operators import analytics, density, sensors, sheets
+from culturelake.operators import analytics, density, dims, sensors, sheets
 from culturelake.plans import warehouse
 from culturelake.quality import alerts, checks
 from culturelake.session import fresh_dir
@@ -155,7 +155,8 @@ def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
         "fact_growth": warehouse.fact_growth(spark, base_dir),
         "fact_harvest": warehouse.fact_harvest(spark, base_dir),
     }
-    return checks.check_relationships(children, warehouse.dim_tpu(spark, base_dir))
+    # The dimension is built from the same fact plans, so their exchanges are reused.
+    return checks.check_relationships(children, dims.dim_tpu(list(children.values())))
 
 
 def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from culturelake.functions.calendar import hour_start
-from culturelake.operators.sensors import sensor_columns
+from culturelake.operators.sensors import long_rows_sql, quote, sensor_columns
 from culturelake.operators.windows import previous_in_order
 
 SENTINEL = -9999.0
@@ -23,7 +23,7 @@ def sensor_alerts(wide: DataFrame, max_gap_minutes: int = 60, sentinel: float =
     """One row per alert: alert_type, DateTime, parameter_name, value, detail."""
     names = sensor_columns(wide)
     scans = wide.where(F.col("DateTime").isNotNull())
-    cells = F.array(*[F.struct(F.lit(n).alias("parameter_name"), F.col(f"`{n}`").cast("double").alias("value")) for n in names])
+    cells = F.expr(long_rows_sql(names))
     sentinels = scans.select(
         "DateTime", F.inline(F.filter(cells, lambda c: c["value"] == F.lit(sentinel)))
     ).select(
@@ -46,7 +46,7 @@ def sensor_alerts(wide: DataFrame, max_gap_minutes: int = 60, sentinel: float =
         F.concat(F.lit("no scans since "), F.col("previous_scan").cast("string")).alias("detail"),
     )
 
-    fingerprint = F.xxhash64(*[F.col(f"`{c}`") for c in wide.columns])
+    fingerprint = F.expr(f"xxhash64({', '.join(quote(c) for c in wide.columns)})")
     repeats = (
         scans.groupBy("DateTime")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(fingerprint).alias("versions"))

@@ -15,7 +15,7 @@ from culturelake.functions.bands import freshness_status, load_status
 from culturelake.functions.calendar import whole_seconds_between
 from culturelake.functions.values import null_nan
 from culturelake.operators.density import DENSITY_RANGE, REACTOR_RANGE, REQUIRED_COLUMNS, TPU_RANGE
-from culturelake.operators.sensors import sensor_columns, sensor_values
+from culturelake.operators.sensors import pooled_count, sensor_columns, sensor_values
 
 
 def _keys_present() -> Column:
@@ -81,10 +81,8 @@ def completeness_report(readings: DataFrame, wide: DataFrame) -> DataFrame:
         F.count("measured_at").alias("non_null_timestamps"),
         F.count(null_nan(F.col("algae_density"))).alias("non_null_density"),
     ).select(F.lit("flowcam_data").alias("table_name"), "*")
-    names = sensor_columns(wide)
-    temps = [n for n in names if n.endswith("_temp")]
-    k = len(names)
-    temp_count = sum((F.count(F.col(f"`{n}`")) for n in temps), F.lit(0).cast("bigint"))
+    k = len(sensor_columns(wide))
+    temp_count = pooled_count(wide, "_temp")
     scada = wide.agg(
         (F.count(F.lit(1)) * k).cast("bigint").alias("total_records"),
         (F.count("DateTime") * k).cast("bigint").alias("non_null_timestamps"),
