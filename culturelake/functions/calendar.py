@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -43,10 +40,9 @@ def day_start(ts_col: Column | str) -> Column:
 
 
 def hour_start(ts_col: Column | str) -> Column:
-    """A zone-free timestamp truncated to its hour, without any zone conversion."""
+    """A zone-free timestamp truncated to its hour, built from its own fields."""
     t = _col(ts_col)
-    hours = F.timestamp_diff("HOUR", F.expr(_EPOCH_NTZ), t)
-    return F.timestamp_add("HOUR", hours, F.expr(_EPOCH_NTZ))
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def utc_date(instant_col: Column | str) -> Column:

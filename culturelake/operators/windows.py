@@ -29,8 +29,11 @@ def previous_in_order(
 
     Rows are ordered ascending by ``order_by`` (NULLs first, as Spark sorts).
     ``bucket_by`` holds (name, expression) pairs whose values must never decrease
-    along that order; each bucket is windowed on its own.  Rows that tie on every
-    ``order_by`` column must be interchangeable for the result to be deterministic.
+    along that order; each bucket is windowed on its own.  Partition and bucket
+    values must not be NULL: the carry is joined back on plain equality so the
+    windowed rows keep their partitioning and only the small carry table moves.
+    Rows that tie on every ``order_by`` column must be interchangeable for the
+    result to be deterministic.
     """
     bucket_names = [name for name, _ in bucket_by]
     tagged = df.withColumns({name: expr for name, expr in bucket_by})
@@ -45,14 +48,9 @@ def previous_in_order(
     )
     outer = Window.partitionBy(*partition_by).orderBy(*bucket_names)
     keys = [*partition_by, *bucket_names]
-    carry = last.select(
-        *[F.col(k).alias(f"_carry_{i}") for i, k in enumerate(keys)],
-        F.lag("_bucket_last").over(outer).alias("_carry"),
-    )
-    cond = [rows[k].eqNullSafe(carry[f"_carry_{i}"]) for i, k in enumerate(keys)]
-    joined = rows.join(carry, on=cond, how="left")
+    carry = last.select(*keys, F.lag("_bucket_last").over(outer).alias("_carry"))
+    joined = rows.join(carry, on=keys, how="left")
     result = joined.withColumn(
         out, F.when(F.col("_bucket_row") == 1, F.col("_carry")).otherwise(F.col("_prev_in_bucket"))
     )
-    drop = ["_prev_in_bucket", "_bucket_row", "_carry", *bucket_names] + [f"_carry_{i}" for i in range(len(keys))]
-    return result.drop(*drop)
+    return result.drop("_prev_in_bucket", "_bucket_row", "_carry", *bucket_names)
