@@ -194,7 +194,11 @@ def harvest_workbooks(landed_files: DataFrame) -> DataFrame:
 
 
 def harvest_rows(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """First-sheet rows of the discovered harvest workbooks, with the file's modified_at."""
+    """First-sheet rows of the discovered harvest workbooks, with the file's modified_at.
+
+    Only the first sheet is read, so ``path`` alone identifies a sheet and every
+    later join on it reuses this join's partitioning.
+    """
     books = harvest_workbooks(landed_files)
     first = sheet_rows.where(F.col("sheet_index") == 1)
     return first.join(books, on="path", how="inner")
@@ -204,7 +208,7 @@ def fact_harvest(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Harvest fact: harvest_date, tpu_id, volume_harvested_liters, quality_grade."""
     cells = locate_columns(
         harvest_rows(sheet_rows, landed_files),
-        ["path", "sheet"],
+        ["path"],
         {"_date": "תאריך", "_tpu": "TPU", "_volume": "נפח קציר (L)", "_grade": "איכות"},
     )
     out = cells.select(
@@ -220,7 +224,7 @@ def harvest_scores(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Dated harvest rows with total_biomass (kg) and a numeric quality_score."""
     cells = locate_columns(
         harvest_rows(sheet_rows, landed_files),
-        ["path", "sheet"],
+        ["path"],
         {"_date": "תאריך", "_weight": "משקל (kg)", "_quality": "איכות"},
     )
     return cells.select(
@@ -238,7 +242,7 @@ def harvest_records(sheet_rows: DataFrame, landed_files: DataFrame, run_date: Co
     processing_date (the run date).
     """
     cells = locate_columns(
-        harvest_rows(sheet_rows, landed_files), ["path", "sheet"], {v: k for k, v in HARVEST_HEADERS.items()}
+        harvest_rows(sheet_rows, landed_files), ["path"], {v: k for k, v in HARVEST_HEADERS.items()}
     )
     cols = []
     for name in HARVEST_HEADERS.values():
