@@ -11,7 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culturelake.operators import analytics, density, dims, sensors, sheets
+from culturelake.operators import analytics, density, dims, forecast, sensors, sheets
 from culturelake.plans import warehouse
 from culturelake.quality import alerts, checks
 from culturelake.session import fresh_dir
@@ -230,3 +230,29 @@ def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) ->
         params={"threshold": threshold}, location=f"{location}/v2",
     )
     return spark.table(table)
+
+
+def _clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return density.clean_density(read_table(spark, base_dir, DENSITY_READINGS))
+
+
+def predict_density(spark: SparkSession, base_dir: str, cutoff: str = "2024-08-01") -> DataFrame:
+    """Random-forest predictions of each TPU's daily mean of valid readings; days
+    from ``cutoff`` on are held out.  The feature table is written to the shared
+    work folder first, so the many passes of training read one small table
+    instead of recomputing it from the raw feeds."""
+    features = forecast.density_features(
+        forecast.clean_tpu_density(_clean_readings(spark, base_dir)),
+        warehouse.fact_sensor_daily(spark, base_dir),
+        warehouse.fact_weather_daily(spark, base_dir),
+        warehouse.fact_growth(spark, base_dir),
+    )
+    path = fresh_dir(spark, "density_features")
+    features.write.parquet(path)
+    return forecast.predict_density(spark.read.parquet(path), F.lit(cutoff).cast("date"))
+
+
+def predict_harvest_time(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """Each reactor's recent trend of valid daily density and predicted harvest day."""
+    daily = forecast.clean_daily_density(_clean_readings(spark, base_dir))
+    return forecast.harvest_time(daily, _ts(as_of), days)
