@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from culturelake.functions.bands import density_band3, density_band5
 from culturelake.functions.calendar import calendar_parts, hour_start
@@ -63,6 +62,17 @@ def reactor_daily_density(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*DAILY_KEYS).agg(F.max("algae_density").alias("avg_algae_density"))
 
 
+def density_daily_agg(records: DataFrame) -> DataFrame:
+    """Per (measurement_date, tpu_id, reactor_id) of staged or deduplicated rows:
+    mean, minimum and maximum density and records_cnt, the number of rows."""
+    return records.groupBy(*DAILY_KEYS).agg(
+        F.avg("algae_density").alias("avg_algae_density"),
+        F.min("algae_density").alias("min_algae_density"),
+        F.max("algae_density").alias("max_algae_density"),
+        F.count(F.lit(1)).alias("records_cnt"),
+    )
+
+
 def fact_density_daily(raw: DataFrame) -> DataFrame:
     """Daily density fact: per (measurement_date, tpu_id, reactor_id), the kept
     reading's density and its three-band category."""
@@ -168,16 +178,6 @@ def enrich_density(clean: DataFrame) -> DataFrame:
     )
 
 
-PROCESSED_DENSITY_SCHEMA = T.StructType(
-    [
-        T.StructField("reading_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("tpu", T.IntegerType()),
-        T.StructField("reactor", T.IntegerType()),
-        T.StructField("algae_density", T.DoubleType()),
-    ]
-)
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 FACT_DENSITY_DAILY_SQL = """
 WITH staged AS (

@@ -25,6 +25,24 @@ TPU_TAG = re.compile(r"tpu_?(\d+)")
 REACTOR_TAG = re.compile(r"reactor_?(\d+)")
 
 
+# Declared types of the controller's columns; one unreadable value fails the extract.
+DECLARED_TYPES = {
+    "DateTime": "timestamp_ntz",
+    "LightSensor": "double",
+    "Tank50_Temp": "double",
+    "Tank50_Conductivity": "double",
+    "Tank50_Level": "double",
+}
+
+
+def cast_sensor_columns(wide: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Strictly cast every column named in ``types`` (ANSI cast: a bad value fails
+    the job); sensor columns not named there are cast to double."""
+    declared = {**DECLARED_TYPES, **(types or {})}
+    casts = {c: F.col(quote(c)).cast(declared.get(c, "double")) for c in wide.columns}
+    return wide.withColumns(casts)
+
+
 def sensor_columns(wide: DataFrame, fixed: Sequence[str] = FIXED_COLUMNS) -> list[str]:
     """Every column that is not one of the fixed plant-level columns."""
     return [c for c in wide.columns if c not in fixed]

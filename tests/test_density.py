@@ -126,3 +126,11 @@ def test_previous_in_order_equals_plain_lag_with_a_hot_key(spark):
     )
     plain = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("t", "id")))
     assert sorted(fast.select("id", "p").collect()) == sorted(plain.select("id", "p").collect())
+
+
+def test_daily_agg_after_dedupe_counts_one_record(spark):
+    staged = density.stage_density(raw(spark, [(D(2024, 1, 1), 1, 1, 1.2), (D(2024, 1, 1), 1, 1, 1.4)]), keep=["reading_id"])
+    kept = density.dedupe_rows(staged, list(density.DAILY_KEYS), [F.col("algae_density").desc_nulls_last(), F.col("reading_id")])
+    row = density.density_daily_agg(kept).first()
+    assert (row.avg_algae_density, row.min_algae_density, row.max_algae_density, row.records_cnt) == (1.4, 1.4, 1.4, 1)
+    assert density.density_daily_agg(staged).first().records_cnt == 2

@@ -129,3 +129,23 @@ def test_file_inventory_ages(spark):
     )
     got = sorted(tuple(r) for r in file_inventory(listing, F.lit(dt.datetime(2024, 4, 2, 12, tzinfo=UTC)), "a/").collect())
     assert got == [("a/x", 5, 32, True), ("a/z", 5, -1, False)]
+
+
+def test_sensor_unpivot_keeps_nulls_and_strict_casts(spark):
+    import pytest
+
+    from culturelake.operators import sensors
+
+    wide = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 1, 0, 0), 1.0, 20.0, 50.0, 60.0, 22.0, None, 7.0),
+         (dt.datetime(2024, 3, 1, 0, 20), 1.0, 20.0, 50.0, 60.0, 23.0, 1.0, 8.0)],
+        "DateTime timestamp_ntz, LightSensor double, Tank50_Temp double, Tank50_Conductivity double, "
+        "Tank50_Level double, tpu_2_reactor_07_temp double, tpu3_pump double, TPU6_ph double",
+    )
+    long = sensors.unpivot_sensors(wide)
+    assert long.count() == 6
+    tags = {(r.parameter_name, r.tpu, r.reactor) for r in long.collect()}
+    assert tags == {("tpu_2_reactor_07_temp", "2", "07"), ("tpu3_pump", "3", "1"), ("TPU6_ph", "1", "1")}
+    bad = spark.createDataFrame([("2024-03-01 00:00:00", "x")], "DateTime string, tpu1_do string")
+    with pytest.raises(Exception):
+        sensors.cast_sensor_columns(bad).collect()
