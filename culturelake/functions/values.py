@@ -49,11 +49,14 @@ def text_to_date(c: Column | str) -> Column:
     anything else give NULL.
     """
     s = strip_text(c)
+    day = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd")
+    clock = F.try_make_timestamp_ntz(
+        F.lit(2000), F.lit(1), F.lit(1),
+        F.substring(s, 12, 2).try_cast("int"), F.substring(s, 15, 2).try_cast("int"), F.substring(s, 18, 2).try_cast("int"),
+    )
     iso = F.when(
         s.rlike(ISO_DATE_PATTERN),
-        F.when(
-            F.length(s) == 10, F.try_to_date(s, "yyyy-MM-dd")
-        ).otherwise(F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))),
+        F.when(F.length(s) == 10, day).when(clock.isNotNull(), day),
     )
     day_first = F.when(s.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(s, "dd/MM/yyyy"))
     serial_n = s.try_cast("int")
@@ -64,6 +67,26 @@ def text_to_date(c: Column | str) -> Column:
     return F.coalesce(iso, day_first, serial)
 
 
+def local_minute_time(c: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm`` local wall time to a timestamp without zone, built from
+    its fields so no session time zone is involved; impossible times give NULL."""
+    s = _col(c)
+
+    def part(start: int, n: int) -> Column:
+        return F.substring(s, start, n).try_cast("int")
+
+    return F.when(
+        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)),
+    )
+
+
+def utc_instant(text: str) -> Column:
+    """A literal instant; text without an offset is read as UTC, whatever the session zone."""
+    has_zone = text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0
+    return F.lit(text if has_zone else text + "Z").cast("timestamp")
+
+
 def first_int(c: Column | str) -> Column:
     """The first run of ASCII digits in a text, as an integer (NULL if none or too large)."""
     digits = F.regexp_extract(_col(c), r"([0-9]+)", 1)

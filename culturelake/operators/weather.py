@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from culturelake.functions.calendar import partition_parts
+from culturelake.functions.values import local_minute_time
 
 # Hourly payload arrays and the output column each one becomes, in output order.
 HOURLY_FIELDS = (
@@ -53,7 +54,7 @@ def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_local_hour(c: Column) -> Column:
     """``yyyy-MM-ddTHH:mm`` local time to a timestamp without zone (NULL if unreadable)."""
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz")
+    return local_minute_time(c)
 
 
 def flatten_payloads(accepted: DataFrame) -> DataFrame:

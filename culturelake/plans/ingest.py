@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from culturelake.functions.values import utc_instant
 from culturelake.functions.calendar import partition_parts
 from culturelake.operators import particles, sensors, sheets, weather
 from culturelake.session import fresh_dir
@@ -90,7 +91,7 @@ def ingest_particle_files(
     write them to bronze by algae type, year, month, day, TPU and reactor."""
     root = _out(spark, out_dir, "bronze_particles")
     files = particles.files_in_window(
-        particles.particle_files(read_table(spark, base_dir, LANDED_FILES)), F.lit(as_of).cast("timestamp"), days_back
+        particles.particle_files(read_table(spark, base_dir, LANDED_FILES)), utc_instant(as_of), days_back
     )
     rows = particles.particle_rows(read_table(spark, base_dir, PARTICLE_LINES), files)
     keys = ["algae", "year", "month", "day", "tpu", "reactor"]

@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from culturelake.functions.values import utc_instant
 from culturelake.operators import analytics, density, dims, forecast, sensors, sheets
 from culturelake.plans import warehouse
 from culturelake.quality import alerts, checks
@@ -174,12 +175,12 @@ def source_freshness(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
         "files": read_table(spark, base_dir, LANDED_FILES),
     }
     loads = {"density": F.col("ingested_at"), "weather": F.col("fetch_timestamp"), "files": F.col("modified_at")}
-    return checks.source_freshness(loads, tables, F.lit(as_of).cast("timestamp"))
+    return checks.source_freshness(loads, tables, utc_instant(as_of))
 
 
 def file_inventory(spark: SparkSession, base_dir: str, prefix: str = "", as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Landed files under ``prefix`` with size and whole-day age; empty files left out."""
-    return files.file_inventory(read_table(spark, base_dir, LANDED_FILES), F.lit(as_of).cast("timestamp"), prefix)
+    return files.file_inventory(read_table(spark, base_dir, LANDED_FILES), utc_instant(as_of), prefix)
 
 
 def partition_health(spark: SparkSession, base_dir: str) -> DataFrame:

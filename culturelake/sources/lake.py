@@ -36,7 +36,7 @@ def read_text_csv(
     each distinct header layout is read on its own and the layouts are
     unioned by name.  Every value is the field's text; an empty field is NULL.
     Header lines come from a distributed scan of each file's first block; only
-    the distinct header layouts and their file names reach the driver, as the
+    the distinct header layouts and their file names reach Spark's driver, as the
     file listing already does.  Raises when a required column is absent.
     """
     if isinstance(paths, str):
