@@ -99,3 +99,16 @@ def test_sensor_tags():
     assert [(sensor_tag(n, TPU_TAG), sensor_tag(n, REACTOR_TAG)) for n in names] == [
         ("2", "07"), ("3", "1"), ("1", "1"), ("1", "1"),
     ]
+
+
+def test_local_times_ignore_the_session_zone(spark):
+    from culturelake.functions.values import local_minute_time
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 02:00 on 2024-03-10 does not exist in Los Angeles; as a farm-local wall time it stays.
+        got = column(spark, ["2024-03-10T02:00", "2024-02-30T00:00", "junk"], "string", local_minute_time)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2024, 3, 10, 2, 0), None, None]
