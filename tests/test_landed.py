@@ -74,3 +74,41 @@ def test_read_particle_files_numbers_lines(spark, tmp_path):
     assert [(r.line_no, r.particle_id, r.area) for r in parsed] == [(2, "P1", 2.5), (4, "P2", 3.0)]
     modified = dt.datetime.fromtimestamp(os.path.getmtime(folder / "run+1.lst"))
     assert modified.year >= 2024
+
+
+def test_stage_landing_feeds_the_jobs(spark, tmp_path):
+    import json
+
+    from culturelake.plans import landing, warehouse
+    from culturelake.session import fresh_dir
+
+    root = tmp_path / "farm"
+    (root / "landing" / "density" / "2024-03-01").mkdir(parents=True)
+    # Made-up landed files for the test.
+    (root / "landing" / "density" / "2024-03-01" / "cam00_batch_00.csv").write_text(
+        "reading_id,source_file,measured_at,date,tpu,reactor,algae_density,ingested_at\n"
+        "1,landing/density/2024-03-01/cam00_batch_00.csv,2024-03-01T06:00:00.000,2024-03-01,2,7,1.2,2024-03-01T07:00:00.000Z\n"
+        "2,landing/density/2024-03-01/cam00_batch_00.csv,2024-03-01T06:05:00.000,2024-03-01,2,7,1.4,2024-03-01T07:00:00.000Z\n"
+    )
+    (root / "landing" / "weather" / "tel_arvona").mkdir(parents=True)
+    (root / "landing" / "weather" / "tel_arvona" / "historical_1.json").write_text(json.dumps({
+        "payload_id": 1, "city": "Tel Arvona", "latitude": 30.9, "longitude": 34.8, "data_type": "historical",
+        "fetch_timestamp": "2024-03-02T02:00:00Z",
+        "hourly": {"time": ["2024-03-01T00:00"], "shortwave_radiation": [0.0], "direct_normal_irradiance": [0.0],
+                   "temperature_2m": [14.5], "relative_humidity_2m": [70.0], "windspeed_10m": [3.0], "cloudcover": [10.0]},
+    }))
+    (root / "flowcam" / "pt" / "2.07").mkdir(parents=True)
+    (root / "flowcam" / "pt" / "2.07" / "a.lst").write_text("# x\nt P1 2.5\n")
+    (root / "drive" / "harvest_room").mkdir(parents=True)
+    make_workbook(root / "drive" / "harvest_room" / "h.xlsx",
+                  {"Sheet1": '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'}, ["TPU"])
+    out = fresh_dir(spark, "staged")
+    landing.stage_landing(spark, str(root), out)
+    assert [tuple(r) for r in warehouse.tpu_daily_density(spark, out).collect()] == [(dt.date(2024, 3, 1), 2, 1.4)]
+    assert warehouse.fact_weather_daily(spark, out).first().temperature_celsius == 14.5
+    staged = {r.path for r in spark.read.parquet(f"{out}/landed_files.parquet").collect()}
+    assert "flowcam/pt/2.07/a.lst" in staged and "drive/harvest_room/h.xlsx" in staged
+    lines = spark.read.parquet(f"{out}/particle_lines.parquet").collect()
+    assert {(r.file_path, r.line_no) for r in lines} == {("flowcam/pt/2.07/a.lst", 1), ("flowcam/pt/2.07/a.lst", 2)}
+    sheets = spark.read.parquet(f"{out}/sheet_rows.parquet").collect()
+    assert [(r.path, r.cells) for r in sheets] == [("drive/harvest_room/h.xlsx", ["TPU"])]
