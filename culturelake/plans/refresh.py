@@ -26,11 +26,15 @@ def daily_refresh(spark: SparkSession, base_dir: str, run_date: str = "2024-06-1
     """
     root = work or fresh_dir(spark, "daily_refresh")
     landed = lake.land_raw_csv(spark, base_dir, run_date, out_dir=f"{root}/landing")
-    writers.load_to_table(landed.drop("load_date"), "flowcam_raw", mode="append", location=f"{root}/raw/flowcam_raw")
-    batch = spark.table("flowcam_raw")
+    # The raw table keeps every load, one partition per load date; reloading a
+    # date replaces only its partition, so a rerun never doubles rows.
+    raw_dir = f"{root}/raw/flowcam_raw"
+    writers.write_partitioned(landed, raw_dir, ["load_date"])
+    raw = spark.read.schema(lake.LANDED_SCHEMA).parquet(raw_dir)
+    batch = raw.where(F.col("load_date") == F.lit(run_date).cast("date")).drop("load_date")
     loaded = batch.count()
-    results = gate.record_suite(gate.load_batch(batch, run_date), f"{root}/quality_results")
-    steps = [("land", "done", f"run_date={run_date}"), ("load", "done", f"{loaded} raw rows")]
+    results = gate.record_suite(batch, f"{root}/quality_results")
+    steps = [("land", "done", f"run_date={run_date}"), ("load", "done", f"{loaded} rows for {run_date}")]
     if not gate.gate_passed(results):
         failed = [r["check_name"] for r in results.where(~F.col("success")).collect()]
         steps.append(("gate", "failed", ", ".join(failed)))

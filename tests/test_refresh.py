@@ -39,3 +39,14 @@ def test_gate_results_are_appended_per_run(spark, small_dir):
 def test_empty_batch_passes(spark, small_dir):
     batch = gate.load_batch(read_table(spark, small_dir, DENSITY_READINGS), "1999-01-01")
     assert gate.gate_passed(gate.record_suite(batch, fresh_dir(spark, "results")))
+
+
+def test_rerunning_a_day_replaces_its_raw_load(spark, small_dir):
+    work = fresh_dir(spark, "refresh")
+    first = {r.step: r.detail for r in refresh.daily_refresh(spark, small_dir, "2024-06-15", work).collect()}
+    second = {r.step: r.detail for r in refresh.daily_refresh(spark, small_dir, "2024-06-15", work).collect()}
+    assert first["load"] == second["load"]
+    other = {r.step: r.detail for r in refresh.daily_refresh(spark, small_dir, "2024-06-16", work).collect()}
+    raw = spark.read.parquet(f"{work}/raw/flowcam_raw")
+    assert raw.select("load_date").distinct().count() == 2
+    assert other["land"] == "run_date=2024-06-16"
