@@ -1,9 +1,9 @@
 """Predictions: next TPU-day density and each reactor's harvest date.
 
-Density: a random-forest regression on TPU-day features (the previous day's
-TPU density, the TPU's daily sensor means by kind, the farm's daily weather and
-the day's growth rate), trained on the days before a cut-off and scored on
-the days after it.  Every input is a small daily aggregate, so the training
+Density: a gradient-boosted (or random-forest) regression on TPU-day features
+(the TPU's recent densities, its daily sensor means by kind, the farm's daily
+weather and the day's growth rate), trained on the days before a cut-off and
+scored on the days after it.  Every input is a small daily aggregate, so the training
 table has one row per TPU and day however large the raw feeds grow.
 
 Harvest time: for each reactor, the least-squares trend of its daily density
@@ -54,11 +54,16 @@ def density_features(
     ``density`` and feature columns prefixed ``prev_``, ``sensor_``, ``weather_``
     and ``growth_``."""
     w = Window.partitionBy("tpu_id").orderBy("measurement_date")
+    last3 = w.rowsBetween(-3, -1)
+    last7 = w.rowsBetween(-7, -1)
     base = tpu_density.where(F.col("avg_density_tpu").isNotNull()).select(
         "measurement_date",
         "tpu_id",
         F.col("avg_density_tpu").alias("density"),
         F.lag("avg_density_tpu").over(w).alias("prev_density"),
+        F.lag("avg_density_tpu", 2).over(w).alias("prev2_density"),
+        F.avg("avg_density_tpu").over(last3).alias("prev_mean_3"),
+        F.avg("avg_density_tpu").over(last7).alias("prev_mean_7"),
         F.datediff("measurement_date", F.lag("measurement_date").over(w)).alias("prev_gap_days"),
         F.dayofyear("measurement_date").alias("day_of_year"),
     )
@@ -79,15 +84,24 @@ def density_features(
     )
 
 
-def predict_density(features: DataFrame, cutoff: Column, num_trees: int = 40, max_depth: int = 6, seed: int = 7) -> DataFrame:
+def predict_density(
+    features: DataFrame,
+    cutoff: Column,
+    model: str = "gbt",
+    num_trees: int = 60,
+    max_depth: int = 3,
+    seed: int = 7,
+) -> DataFrame:
     """Fit on rows before ``cutoff``, predict every row.
 
-    Returns measurement_date, tpu_id, density (actual), predicted_density and
-    split ('train' or 'test').
+    ``model`` is ``gbt`` (gradient-boosted trees, ``num_trees`` rounds) or
+    ``forest`` (a random forest of ``num_trees`` trees).  Returns
+    measurement_date, tpu_id, density (actual), predicted_density and split
+    ('train' or 'test').
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
     feature_cols = [c for c in features.columns if c not in ("measurement_date", "density")]
     typed = features.select(
@@ -98,7 +112,12 @@ def predict_density(features: DataFrame, cutoff: Column, num_trees: int = 40, ma
         stages=[
             Imputer(inputCols=feature_cols, outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed, outputCol="_features", handleInvalid="keep"),
-            RandomForestRegressor(
+            GBTRegressor(
+                featuresCol="_features", labelCol="density", predictionCol="predicted_density",
+                maxIter=num_trees, maxDepth=max_depth, stepSize=0.1, seed=seed,
+            )
+            if model == "gbt"
+            else RandomForestRegressor(
                 featuresCol="_features", labelCol="density", predictionCol="predicted_density",
                 numTrees=num_trees, maxDepth=max_depth, seed=seed,
             ),

@@ -238,7 +238,7 @@ def _clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_density(spark: SparkSession, base_dir: str, cutoff: str = "2024-08-01") -> DataFrame:
-    """Random-forest predictions of each TPU's daily mean of valid readings; days
+    """Gradient-boosted predictions of each TPU's daily mean of valid readings; days
     from ``cutoff`` on are held out.  The feature table is written to the shared
     work folder first, so the many passes of training read one small table
     instead of recomputing it from the raw feeds."""

@@ -37,7 +37,8 @@ def test_density_model_generalizes_on_a_known_relation(spark):
     features = spark.createDataFrame(
         rows, "measurement_date date, tpu_id int, density double, prev_density double, sensor_temp double, weather_solar double"
     )
-    predictions = forecast.predict_density(features, F.lit(dt.date(2024, 7, 1)), num_trees=30, max_depth=6)
-    score = forecast.r2_score(predictions).first()
-    assert score.n == 5 * 28  # 2024-07-01 to 2024-07-28
-    assert score.r2 > 0.8
+    for model in ("gbt", "forest"):
+        predictions = forecast.predict_density(features, F.lit(dt.date(2024, 7, 1)), model=model, num_trees=30, max_depth=5)
+        score = forecast.r2_score(predictions).first()
+        assert score.n == 5 * 28  # 2024-07-01 to 2024-07-28
+        assert score.r2 > 0.8, model
