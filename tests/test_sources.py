@@ -10,6 +10,7 @@ LANDED = "path string, size_bytes bigint, modified_at timestamp"
 
 
 def test_particle_lines(spark):
+    # Made-up export lines for the test, including a replacement character and junk tokens.
     lines = [
         "# header comment", "  # a b", "2024-03-01T08:00:00 P1 12.5 5.2 0.3", "2024-03-01T08:00:01\tP2\t-1",
         "t P3 1e3", "t P4 1.2.3", "t P5", "", "   ", "t P6 NaN", "t� P7 7", "t P8 7. " + "x" * 500,
@@ -52,6 +53,7 @@ PAYLOAD = (
 
 
 def test_weather_rejects_and_latest_fetch(spark):
+    # Made-up payloads for the test: overlapping fetches, a short array and an empty payload.
     early, late = dt.datetime(2024, 3, 2, tzinfo=UTC), dt.datetime(2024, 3, 3, tzinfo=UTC)
     rows = [
         payload(1, early, ["2024-03-01T00:00", "2024-03-01T01:00"], [10.0, 11.0]),
@@ -83,6 +85,7 @@ SHEET = "path string, sheet string, sheet_index int, row_no int, cells array<str
 
 
 def test_growth_fact_finds_columns_by_trimmed_header(spark):
+    # Made-up sheet rows for the test, with padded headers, an error text and an impossible date.
     rows = [
         ("drive/growth/w.xlsx", "TPU3", 2, 1, ["Reactor", " Date ", "total count", "Growth rate "]),
         ("drive/growth/w.xlsx", "TPU3", 2, 2, ["3.01", "01/03/2024", " 1.5e6 ", "0.25"]),
