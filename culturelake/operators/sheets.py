@@ -11,7 +11,6 @@ the model requires that value.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -106,14 +105,6 @@ GROWTH_NUMERIC = (
 )
 
 
-def normalize_header_text(name: str) -> str:
-    """Header to column name for headers without a dictionary entry: lowercase,
-    white space and non-word characters to ``_``, runs collapsed, ends stripped."""
-    s = name.strip().lower()
-    s = re.sub(r"[\s\W]+", "_", s)
-    return re.sub(r"_+", "_", s).strip("_")
-
-
 def normalize_header(c: Column, dictionary: Mapping[str, str]) -> Column:
     """Column form of header translation: trimmed dictionary lookup, else normalized text."""
     trimmed = strip_text(c)

@@ -1,13 +1,14 @@
 """Session settings and the shared work folder.
 
 Writers that need scratch or output space take it from ``spark.checkpoint.dir``,
-the folder every executor of the cluster can reach.  Nothing here falls back to a
-machine-local temporary folder: when the setting is missing the caller must
-provide one (tests do so through :func:`build_session`).
+the folder every executor of the cluster can reach.  On a cluster a missing
+setting is an error, never a silent fall-back to one machine's disk; only a
+local-mode session (one machine by definition) gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,9 +61,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path inside the shared work folder."""
     base = checkpoint_folder(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        base = tempfile.mkdtemp(prefix="culturelake-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts])
 
 

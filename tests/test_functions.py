@@ -112,3 +112,12 @@ def test_local_times_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [dt.datetime(2024, 3, 10, 2, 0), None, None]
+
+
+def test_normalize_header(spark):
+    from culturelake.operators.sheets import GROWTH_HEADERS, normalize_header
+
+    # The Hebrew word is a made-up header without a dictionary entry.
+    got = column(spark, [" Dia (ESD) ", "Wet  Mass (g)", "מילה", "% גדילה ביום רגיל"], "string",
+                 lambda c: normalize_header(c, GROWTH_HEADERS))
+    assert got == ["dia_esd", "wet_mass_g", "מילה", "daily_growth_percentage"]
