@@ -136,10 +136,10 @@ def locate_columns(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, ob
     )
     positions = headers.select(*keys, *[_first_position("_h", p).alias(f"_pos_{n}") for n, p in preds.items()])
     data = rows.where(F.col("row_no") > 1)
-    joined = data.join(positions, on=list(keys), how="inner")
+    joined = data.join(positions, on=list(keys), how="left")
     return joined.withColumns(
         {
-            name: F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("cells", F.col(f"_pos_{name}")))
+            name: F.when(F.coalesce(F.col(f"_pos_{name}"), F.lit(0)) > 0, F.try_element_at("cells", F.col(f"_pos_{name}")))
             for name in preds
         }
     ).drop(*[f"_pos_{n}" for n in preds])
@@ -262,7 +262,7 @@ def growth_records(sheet_rows: DataFrame, run_date: Column) -> DataFrame:
     headers = rows.where(F.col("row_no") == 1).select(
         "path", "sheet", F.transform("cells", lambda h: normalize_header(h, GROWTH_HEADERS)).alias("_names")
     )
-    data = rows.where(F.col("row_no") > 1).join(headers, on=["path", "sheet"], how="inner")
+    data = rows.where(F.col("row_no") > 1).join(headers, on=["path", "sheet"], how="left")
     n = F.least(F.size("_names"), F.size("cells"))
     pairs = F.filter(
         F.arrays_zip(F.slice("_names", 1, n).alias("k"), F.slice("cells", 1, n).alias("v")),
@@ -347,7 +347,7 @@ _HARVEST_ROWS_SQL = f"""
 WITH b AS ({HARVEST_WORKBOOKS_SQL}),
 s AS (SELECT r.*, b.modified_at FROM sheet_rows r JOIN b USING (path) WHERE r.sheet_index = 1),
 h AS (SELECT path, sheet, cells FROM s WHERE row_no = 1),
-d AS (SELECT s.path, s.sheet, s.cells, s.modified_at, h.cells AS hcells FROM s JOIN h USING (path, sheet) WHERE s.row_no > 1)
+d AS (SELECT s.path, s.sheet, s.cells, s.modified_at, h.cells AS hcells FROM s LEFT JOIN h USING (path, sheet) WHERE s.row_no > 1)
 """
 
 
@@ -381,7 +381,7 @@ FROM q WHERE harvest_date >= DATE '{{as_of_date}}' - INTERVAL {{days}} DAY
 _GROWTH_ROWS_SQL = """
 WITH s AS (SELECT * FROM sheet_rows WHERE path LIKE 'drive/growth/%' AND sheet IN ('TPU2', 'TPU3', 'TPU4', 'TPU5')),
 h AS (SELECT path, sheet, cells FROM s WHERE row_no = 1),
-d AS (SELECT s.path, s.sheet, s.cells, h.cells AS hcells FROM s JOIN h USING (path, sheet) WHERE s.row_no > 1)
+d AS (SELECT s.path, s.sheet, s.cells, h.cells AS hcells FROM s LEFT JOIN h USING (path, sheet) WHERE s.row_no > 1)
 """
 
 FACT_GROWTH_SQL = _GROWTH_ROWS_SQL + f"""

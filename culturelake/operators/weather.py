@@ -88,7 +88,7 @@ def latest_fetch(hourly: DataFrame, keys: list[str]) -> DataFrame:
 def fact_weather_daily(payloads: DataFrame, site: str = FARM_SITE) -> DataFrame:
     """Daily means of a site's historical weather, one fetch per hour."""
     hourly, _ = hourly_weather(payloads.where(F.col("city") == site), "historical")
-    per_hour = hourly.groupBy("timestamp").agg(
+    per_hour = hourly.where(F.col("timestamp").isNotNull()).groupBy("timestamp").agg(
         F.max_by(
             F.struct("temperature", "humidity", "solar_radiation"),
             F.struct("fetch_timestamp", "payload_id"),

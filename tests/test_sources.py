@@ -152,3 +152,13 @@ def test_sensor_unpivot_keeps_nulls_and_strict_casts(spark):
     bad = spark.createDataFrame([("2024-03-01 00:00:00", "x")], "DateTime string, tpu1_do string")
     with pytest.raises(Exception):
         sensors.cast_sensor_columns(bad).collect()
+
+
+def test_harvest_rows_without_a_header_row_stay(spark):
+    m = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    listing = spark.createDataFrame([("drive/harvest_room/x.xlsx", 10, m)], LANDED)
+    # Made-up sheet for the test: its header row was lost.
+    rows = spark.createDataFrame([("drive/harvest_room/x.xlsx", "Sheet1", 1, 2, ["2024-03-01", "3"])], SHEET)
+    records = sheets.harvest_records(rows, listing, F.lit("2024-09-01")).collect()
+    assert len(records) == 1 and records[0].date is None and records[0].source_file == "drive/harvest_room/x.xlsx"
+    assert sheets.fact_harvest(rows, listing).count() == 0
