@@ -100,18 +100,20 @@ def predict_density(
     ('train' or 'test').
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Imputer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
     feature_cols = [c for c in features.columns if c not in ("measurement_date", "density")]
     typed = features.select(
         "measurement_date", "density", *[F.col(c).cast("double").alias(c) for c in feature_cols]
     ).withColumn("split", F.when(F.col("measurement_date") < cutoff, "train").otherwise("test"))
-    imputed = [f"{c}__filled" for c in feature_cols]
+    # Missing features take the training median; a feature with no training value takes 0.
+    train = typed.where(F.col("split") == "train")
+    medians = train.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in feature_cols]).first()
+    filled = typed.fillna({c: float(medians[c]) if medians[c] is not None else 0.0 for c in feature_cols})
     pipeline = Pipeline(
         stages=[
-            Imputer(inputCols=feature_cols, outputCols=imputed, strategy="median"),
-            VectorAssembler(inputCols=imputed, outputCol="_features", handleInvalid="keep"),
+            VectorAssembler(inputCols=feature_cols, outputCol="_features", handleInvalid="keep"),
             GBTRegressor(
                 featuresCol="_features", labelCol="density", predictionCol="predicted_density",
                 maxIter=num_trees, maxDepth=max_depth, stepSize=0.1, seed=seed,
@@ -123,8 +125,8 @@ def predict_density(
             ),
         ]
     )
-    model = pipeline.fit(typed.where(F.col("split") == "train"))
-    scored = model.transform(typed)
+    model = pipeline.fit(filled.where(F.col("split") == "train"))
+    scored = model.transform(filled)
     return scored.select(
         "measurement_date", F.col("tpu_id").cast("int").alias("tpu_id"), "density", "predicted_density", "split"
     )
