@@ -40,6 +40,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        # Tables without an explicit location live beside the work folder, not in the working directory.
+        builder = builder.config("spark.sql.warehouse.dir", checkpoint_dir.rstrip("/") + "/warehouse")
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
