@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culturelake.functions.values import utc_instant
-from culturelake.operators import analytics, density, dims, forecast, sensors, sheets
+from culturelake.operators import analytics, density, dims, forecast, kpis, sensors, sheets
 from culturelake.plans import warehouse
 from culturelake.quality import alerts, checks
 from culturelake.session import fresh_dir
@@ -257,3 +257,13 @@ def predict_harvest_time(spark: SparkSession, base_dir: str, as_of: str = DEFAUL
     """Each reactor's recent trend of valid daily density and predicted harvest day."""
     daily = forecast.clean_daily_density(_clean_readings(spark, base_dir))
     return forecast.harvest_time(daily, _ts(as_of), days)
+
+
+def tpu_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per TPU and month: reactor-days, mean density, High-band share and harvested volume."""
+    return kpis.tpu_performance(warehouse.fact_density_daily(spark, base_dir), warehouse.fact_harvest(spark, base_dir))
+
+
+def sensor_uptime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: sensor scans against the scans the regular grid expects."""
+    return kpis.sensor_uptime(read_table(spark, base_dir, SENSOR_WIDE))
