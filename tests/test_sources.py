@@ -162,3 +162,24 @@ def test_harvest_rows_without_a_header_row_stay(spark):
     records = sheets.harvest_records(rows, listing, F.lit("2024-09-01")).collect()
     assert len(records) == 1 and records[0].date is None and records[0].source_file == "drive/harvest_room/x.xlsx"
     assert sheets.fact_harvest(rows, listing).count() == 0
+
+
+def test_sensor_alerts(spark):
+    from culturelake.quality.alerts import sensor_alerts
+
+    base = dt.datetime(2024, 3, 1)
+    # Made-up scans for the test: a 20-minute grid, one sentinel, a two-hour gap and a conflicting repeat.
+    times = [base + dt.timedelta(minutes=20 * i) for i in range(10)] + [base + dt.timedelta(minutes=300 + 20 * i) for i in range(5)]
+    rows = [(t, 1.0, 20.0, 50.0, 60.0, 22.0, 7.0) for t in times]
+    rows[3] = (times[3], 1.0, 20.0, 50.0, 60.0, -9999.0, 7.0)
+    rows.append((times[5], 1.0, 20.0, 50.0, 60.0, 23.5, 7.0))
+    wide = spark.createDataFrame(
+        rows, "DateTime timestamp_ntz, LightSensor double, Tank50_Temp double, Tank50_Conductivity double, "
+        "Tank50_Level double, tpu_1_reactor_01_temp double, tpu1_ph double",
+    )
+    got = sorted((r.alert_type, r.DateTime, r.parameter_name) for r in sensor_alerts(wide).collect())
+    assert got == [
+        ("conflicting_repeat", times[5], None),
+        ("outage", times[10], None),
+        ("sentinel_value", times[3], "tpu_1_reactor_01_temp"),
+    ]
