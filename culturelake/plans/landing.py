@@ -11,8 +11,6 @@ come from the plant controller's database and are staged separately.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +50,13 @@ def weather_from_json(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_SCHEMA).option("multiLine", "true").option("recursiveFileLookup", "true").json(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that serves it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def stage_landing(spark: SparkSession, landing_root: str, out_dir: str) -> dict[str, str]:
     """Write the landed tables found under ``landing_root`` to ``out_dir``; returns their paths."""
     root = landing_root.rstrip("/")
@@ -62,9 +67,9 @@ def stage_landing(spark: SparkSession, landing_root: str, out_dir: str) -> dict[
         ),
         "sheet_rows": read_workbooks(spark, f"{root}/drive").withColumn("path", F.concat(F.lit("drive/"), "path")),
     }
-    if os.path.isdir(f"{root}/landing/density") or "://" in root:
+    if path_exists(spark, f"{root}/landing/density"):
         tables["density_readings"] = density_from_csv(spark, f"{root}/landing/density")
-    if os.path.isdir(f"{root}/landing/weather") or "://" in root:
+    if path_exists(spark, f"{root}/landing/weather"):
         tables["weather_payloads"] = weather_from_json(spark, f"{root}/landing/weather")
     paths = {}
     for name, df in tables.items():
