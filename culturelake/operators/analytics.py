@@ -38,19 +38,17 @@ def density_trend(raw: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
     )
 
 
-def growth_rate(fact: DataFrame, as_of: Column, days: int = 30, partition_by: Sequence[str] = ("tpu_id", "reactor_id")) -> DataFrame:
+def growth_rate(fact: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
     """Day-over-day change of each reactor's daily density within the window.
 
-    ``partition_by=()`` compares consecutive rows of the whole table, ordered by
-    date and keys; that form runs in one task and suits small series only.
+    The previous value is the reactor's previous row in date order, whatever
+    the gap; each reactor's series (one row per day) is windowed on its own.
     """
     rows = fact.where(F.col("measurement_date") >= since_days(as_of, days))
-    order = ["measurement_date"] if partition_by else ["measurement_date", "tpu_id", "reactor_id"]
-    w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
-    prev = F.lag("avg_algae_density").over(w)
+    w = Window.partitionBy("tpu_id", "reactor_id").orderBy("measurement_date")
     with_prev = rows.select(
         "measurement_date", "tpu_id", "reactor_id",
-        F.col("avg_algae_density").alias("cell_density"), prev.alias("prev_density"),
+        F.col("avg_algae_density").alias("cell_density"), F.lag("avg_algae_density").over(w).alias("prev_density"),
     )
     return with_prev.withColumn(
         "growth_rate_pct",
