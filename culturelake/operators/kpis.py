@@ -31,6 +31,23 @@ def tpu_performance(density_fact: DataFrame, harvest_fact: DataFrame) -> DataFra
     )
 
 
+def reactor_efficiency(density_fact: DataFrame) -> DataFrame:
+    """Per reactor over all measured days: measured days, mean daily density, the
+    share of days in the High band and the least-squares density trend per day
+    (NULL with fewer than two measured days)."""
+    x = F.datediff("measurement_date", F.lit("1970-01-01").cast("date")).cast("double")
+    return (
+        density_fact.withColumn("_x", x)
+        .groupBy("tpu_id", "reactor_id")
+        .agg(
+            F.count(F.lit(1)).alias("measured_days"),
+            F.avg("avg_algae_density").alias("mean_density"),
+            (F.count_if(F.col("density_category") == "High") / F.count(F.lit(1))).alias("high_share"),
+            F.regr_slope("avg_algae_density", "_x").alias("density_trend_per_day"),
+        )
+    )
+
+
 def scan_interval_seconds(wide: DataFrame) -> DataFrame:
     """One row: the most common gap in seconds between consecutive distinct scan times."""
     times = wide.where(F.col("DateTime").isNotNull()).select("DateTime").distinct()
@@ -77,6 +94,19 @@ SELECT coalesce(d.tpu_id, v.tpu_id) AS tpu_id, coalesce(d.month, v.month) AS mon
 FROM d FULL JOIN v ON d.tpu_id = v.tpu_id AND d.month = v.month
 """
 
+REACTOR_EFFICIENCY_SQL = """
+WITH f AS ({fact_sql}),
+r AS (
+  SELECT tpu_id, reactor_id, count(*) AS measured_days, avg(avg_algae_density) AS mean_density,
+         count(*) FILTER (WHERE density_category = 'High') / count(*) AS high_share,
+         regr_slope(avg_algae_density, CAST(date_diff('day', DATE '1970-01-01', measurement_date) AS DOUBLE)) AS s
+  FROM f GROUP BY tpu_id, reactor_id
+)
+SELECT tpu_id, reactor_id, measured_days, mean_density, high_share,
+       CASE WHEN isnan(s) THEN NULL ELSE s END AS density_trend_per_day
+FROM r
+"""
+
 SENSOR_UPTIME_SQL = """
 WITH t AS (SELECT DISTINCT DateTime FROM sensor_wide WHERE DateTime IS NOT NULL),
 g AS (SELECT date_diff('second', lag(DateTime) OVER (ORDER BY DateTime), DateTime) AS gap FROM t),

@@ -264,6 +264,11 @@ def tpu_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.tpu_performance(warehouse.fact_density_daily(spark, base_dir), warehouse.fact_harvest(spark, base_dir))
 
 
+def reactor_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reactor: measured days, mean density, High-band share and season trend."""
+    return kpis.reactor_efficiency(warehouse.fact_density_daily(spark, base_dir))
+
+
 def sensor_uptime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: sensor scans against the scans the regular grid expects."""
     return kpis.sensor_uptime(read_table(spark, base_dir, SENSOR_WIDE))
