@@ -26,11 +26,17 @@ MART_TABLES = (
 )
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``catalog.database.name`` of a table, so a temporary view never shadows it."""
+    return f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+
+
 def store(df: DataFrame, name: str, warehouse_dir: str) -> DataFrame:
     """Replace table ``name`` (files under ``warehouse_dir/name``) and return it."""
     location = f"{warehouse_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return df.sparkSession.table(name)
+    table = qualified(df.sparkSession, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
+    return df.sparkSession.table(table)
 
 
 def build_marts(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:

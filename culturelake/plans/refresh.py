@@ -14,7 +14,7 @@ def run_declared_tests(spark: SparkSession, base_dir: str, warehouse_dir: str |
     """Rebuild the marts and report every declared test's failing row count."""
     built = marts.build_marts(spark, base_dir, warehouse_dir)
     built.collect()
-    return gate.declared_tests({name: spark.table(name) for name in marts.MART_TABLES})
+    return gate.declared_tests({name: spark.table(marts.qualified(spark, name)) for name in marts.MART_TABLES})
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, run_date: str = "2024-06-15", work: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, run_date: str = "2024-06-1
         steps.append(("gate", "passed", ""))
         built = marts.build_marts(spark, base_dir, f"{root}/marts")
         steps.append(("build_marts", "done", f"{built.count()} tables"))
-        tests = gate.declared_tests({name: spark.table(name) for name in marts.MART_TABLES})
+        tests = gate.declared_tests({name: spark.table(marts.qualified(spark, name)) for name in marts.MART_TABLES})
         n_failed = tests.where(F.col("status") == "fail").count()
         steps.append(("declared_tests", "passed" if n_failed == 0 else "failed", f"{n_failed} failing tests"))
     return spark.createDataFrame(steps, "step string, status string, detail string")

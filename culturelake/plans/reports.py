@@ -204,18 +204,16 @@ def sql_query(
     params: dict | None = None,
 ) -> DataFrame:
     """Run a caller's SELECT with named parameters over the warehouse models."""
-    sql.register_views(
-        {
-            "fact_density_daily": warehouse.fact_density_daily(spark, base_dir),
-            "tpu_daily_density": warehouse.tpu_daily_density(spark, base_dir),
-            "fact_sensor_daily": warehouse.fact_sensor_daily(spark, base_dir),
-            "fact_weather_daily": warehouse.fact_weather_daily(spark, base_dir),
-            "fact_growth": warehouse.fact_growth(spark, base_dir),
-            "fact_harvest": warehouse.fact_harvest(spark, base_dir),
-            "dim_tpu": warehouse.dim_tpu(spark, base_dir),
-        }
-    )
-    return sql.sql_query(spark, query, params if params is not None else {"since": datetime.date(2024, 6, 1)})
+    views = {
+        "fact_density_daily": warehouse.fact_density_daily(spark, base_dir),
+        "tpu_daily_density": warehouse.tpu_daily_density(spark, base_dir),
+        "fact_sensor_daily": warehouse.fact_sensor_daily(spark, base_dir),
+        "fact_weather_daily": warehouse.fact_weather_daily(spark, base_dir),
+        "fact_growth": warehouse.fact_growth(spark, base_dir),
+        "fact_harvest": warehouse.fact_harvest(spark, base_dir),
+        "dim_tpu": warehouse.dim_tpu(spark, base_dir),
+    }
+    return sql.query_over(spark, views, query, params if params is not None else {"since": datetime.date(2024, 6, 1)})
 
 
 def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) -> DataFrame:
@@ -223,8 +221,12 @@ def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) ->
     without a density, re-band High from ``threshold`` and return the table."""
     location = fresh_dir(spark, "tables")
     table = "density_bands_" + location.rsplit("/", 1)[-1][:12]
-    warehouse.fact_density_daily(spark, base_dir).createOrReplaceTempView("_density_source")
-    tables.execute(spark, f"CREATE TABLE {table} USING parquet LOCATION '{location}/v0' AS SELECT * FROM _density_source")
+    source = "_density_source_" + table.rsplit("_", 1)[-1]
+    warehouse.fact_density_daily(spark, base_dir).createOrReplaceTempView(source)
+    try:
+        tables.execute(spark, f"CREATE TABLE {table} USING parquet LOCATION '{location}/v0' AS SELECT * FROM {source}")
+    finally:
+        spark.catalog.dropTempView(source)
     tables.delete(spark, table, "avg_algae_density IS NULL", location=f"{location}/v1")
     tables.update(
         spark, table, {"density_category": "'High'"}, "avg_algae_density >= :threshold",

@@ -72,7 +72,9 @@ def test_sql_query_equals_dataframe_form(spark, small_dir):
 
 def test_declared_not_null_counts(spark, small_dir):
     results = {r.test_name: r.failing_rows for r in refresh.run_declared_tests(spark, small_dir, fresh_dir(spark, "m")).collect()}
-    fact = spark.table("fact_density_daily")
+    from culturelake.plans.marts import qualified
+
+    fact = spark.table(qualified(spark, "fact_density_daily"))
     assert results["not_null:fact_density_daily.avg_algae_density"] == fact.where(F.col("avg_algae_density").isNull()).count()
     assert results["unique:dim_tpu.tpu_id"] == 0
     assert all(results[f"relationships:{n}.tpu_id"] == 0 for n in ("fact_density_daily", "fact_sensor_daily", "fact_growth", "fact_harvest"))

@@ -12,7 +12,7 @@ def test_marts_rebuild_replaces_every_table(spark, small_dir):
     first = {r.table_name: r.row_count for r in marts.build_marts(spark, small_dir, root).collect()}
     second = {r.table_name: r.row_count for r in marts.build_marts(spark, small_dir, root).collect()}
     assert first == second and set(first) == set(marts.MART_TABLES)
-    assert spark.table("tpu_daily_density").count() == first["tpu_daily_density"]
+    assert spark.table(marts.qualified(spark, "tpu_daily_density")).count() == first["tpu_daily_density"]
 
 
 def test_failed_gate_stops_before_the_marts(spark, small_dir):
