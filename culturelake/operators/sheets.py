@@ -127,22 +127,24 @@ def locate_columns(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, ob
     ``wanted`` maps output names to a header text (matched after trimming) or a
     predicate over the trimmed header column.
     """
-    preds = {
-        name: (want if callable(want) else (lambda h, w=want: h == F.lit(w)))
-        for name, want in wanted.items()
-    }
     headers = rows.where(F.col("row_no") == 1).select(
         *keys, F.transform("cells", lambda h: strip_text(h)).alias("_h")
     )
-    positions = headers.select(*keys, *[_first_position("_h", p).alias(f"_pos_{n}") for n, p in preds.items()])
+
+    def position(want) -> Column:
+        if callable(want):
+            return _first_position("_h", want)
+        return F.array_position("_h", F.lit(want)).cast("int")
+
+    positions = headers.select(*keys, *[position(w).alias(f"_pos_{n}") for n, w in wanted.items()])
     data = rows.where(F.col("row_no") > 1)
     joined = data.join(positions, on=list(keys), how="left")
     return joined.withColumns(
         {
             name: F.when(F.coalesce(F.col(f"_pos_{name}"), F.lit(0)) > 0, F.try_element_at("cells", F.col(f"_pos_{name}")))
-            for name in preds
+            for name in wanted
         }
-    ).drop(*[f"_pos_{n}" for n in preds])
+    ).drop(*[f"_pos_{n}" for n in wanted])
 
 
 def growth_rows(sheet_rows: DataFrame) -> DataFrame:
