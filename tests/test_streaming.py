@@ -52,3 +52,19 @@ def test_particle_stream_parses_qualifying_files(spark):
     assert [(r.file_path, r.line_no, r.area, r.tpu_id, r.reactor_id, r.processing_date) for r in got] == [
         ("flowcam/pt/1.02/a.lst", 2, 2.5, "1", "02", dt.date(2024, 3, 1))
     ]
+
+
+def test_continuous_mode_picks_up_new_batches(spark):
+    root = fresh_dir(spark, "stream_continuous")
+    landing, sink, checkpoint = f"{root}/landing", f"{root}/sink", f"{root}/checkpoint"
+    readings(spark, 3, 3, 0).write.mode("append").parquet(landing)
+    query = incremental.ingest_density(spark, landing, sink, checkpoint, DENSITY_SCHEMA, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        readings(spark, 4, 2, 50).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(sink)
+    assert got.count() == 5
+    assert sorted(r.load_date for r in got.select("load_date").distinct().collect()) == [dt.date(2024, 3, 3), dt.date(2024, 3, 4)]
