@@ -145,9 +145,9 @@ def hit_words(runs: str = "hit_runs") -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """Documents without any benchmark passage, with their own columns."""
-    marked = docs.withColumn("_contaminated_text", F.col(text))
-    found = find_contamination(marked, benchmark, "_contaminated_text", **options)
-    return found.where(F.size("hit_items") + F.size("hit_runs") == 0).select(*docs.columns)
+    own = {name: f"_own_{i}" for i, name in enumerate(docs.columns)}
+    found = find_contamination(docs.withColumnsRenamed(own), benchmark, own[text], **options)
+    return found.where(F.size("hit_runs") == 0).select(*[F.col(new).alias(name) for name, new in own.items()])
 
 
 def cut_passages(docs: DataFrame, text: str = "text", runs: str = "hit_runs") -> DataFrame:

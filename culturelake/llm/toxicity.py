@@ -172,9 +172,15 @@ def score_toxicity(docs: DataFrame, logit: np.ndarray, text: str = "text", out:
     return append_columns(docs, text, [StructField(out, DoubleType())], start)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Documents that score below the threshold, with their own columns."""
-    scored = score_toxicity(docs.withColumn("_scored_text", F.col(text)), fit_toxicity(docs, labels, key, text), "_scored_text", "_toxicity")
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, text: str = "text", key: str = "doc_id", labelled: DataFrame | None = None
+) -> DataFrame:
+    """Documents that score below the threshold, with their own columns.
+
+    The model is trained on ``labelled`` documents, by default ``docs`` themselves.
+    """
+    model = fit_toxicity(docs if labelled is None else labelled, labels, key, text)
+    scored = score_toxicity(docs, model, text, "_toxicity")
     return scored.where(F.col("_toxicity") < threshold).select(*docs.columns)
 
 
