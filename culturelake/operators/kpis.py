@@ -62,7 +62,7 @@ def scan_interval_seconds(wide: DataFrame) -> DataFrame:
 def sensor_uptime(wide: DataFrame) -> DataFrame:
     """Per calendar day from the first to the last scan: distinct scans, the scans
     the regular grid expects (86,400 s over the most common gap), and uptime_pct,
-    capped at 100.  Days without any scan appear with 0 scans and 0 %."""
+    above 100 on days with extra scans.  Days without any scan appear with 0 scans and 0 %."""
     interval = scan_interval_seconds(wide).scalar()
     scans = wide.where(F.col("DateTime").isNotNull()).groupBy(F.col("DateTime").cast("date").alias("day")).agg(
         F.count_distinct("DateTime").alias("scans")
@@ -73,7 +73,7 @@ def sensor_uptime(wide: DataFrame) -> DataFrame:
     return (
         days.join(scans, "day", "left")
         .select("day", F.coalesce("scans", F.lit(0)).alias("scans"), expected.alias("expected_scans"))
-        .withColumn("uptime_pct", F.least(F.lit(100.0), F.col("scans") / F.col("expected_scans") * F.lit(100.0)))
+        .withColumn("uptime_pct", F.col("scans") / F.col("expected_scans") * F.lit(100.0))
     )
 
 
@@ -114,6 +114,6 @@ m AS (SELECT gap FROM g WHERE gap IS NOT NULL GROUP BY gap ORDER BY count(*) DES
 s AS (SELECT CAST(DateTime AS DATE) AS day, count(*) AS scans FROM t GROUP BY 1),
 d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM s)
 SELECT d.day, coalesce(s.scans, 0) AS scans, 86400.0 / (SELECT gap FROM m) AS expected_scans,
-       least(100.0, coalesce(s.scans, 0) / (86400.0 / (SELECT gap FROM m)) * 100.0) AS uptime_pct
+       coalesce(s.scans, 0) / (86400.0 / (SELECT gap FROM m)) * 100.0 AS uptime_pct
 FROM d LEFT JOIN s USING (day)
 """

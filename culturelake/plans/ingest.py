@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from culturelake.functions.values import utc_instant
-from culturelake.functions.calendar import partition_parts
+from culturelake.functions.calendar import partition_parts, utc_date
 from culturelake.operators import particles, sensors, sheets, weather
 from culturelake.session import fresh_dir
 from culturelake.sinks import writers
@@ -49,14 +49,16 @@ def backfill_sensor_days(
         [T.StructField(n, t) for n, t in zip(long.columns, [f.dataType for f in long.schema.fields])]
     )
     back = spark.read.schema(schema).parquet(root)
-    return back.select(*long.columns)
+    read = F.col("DateTime").cast("date")
+    return back.where((read >= F.date_sub(end, n_days - 1)) & (read <= end)).select(*long.columns)
 
 
-def _write_weather(spark: SparkSession, hourly: DataFrame, rejects: DataFrame, root: str) -> DataFrame:
+def _write_weather(spark: SparkSession, hourly: DataFrame, rejects: DataFrame, root: str, data_type: str) -> DataFrame:
     writers.write_partitioned(hourly, f"{root}/hourly", ["data_type", "year", "month", "day"])
-    rejects.write.mode("append").parquet(f"{root}/rejects")
+    dated = rejects.withColumn("fetch_day", utc_date(F.col("fetch_timestamp")))
+    writers.write_partitioned(dated, f"{root}/rejects", ["data_type", "fetch_day"])
     back = spark.read.schema(hourly.schema).parquet(f"{root}/hourly")
-    return back.select(*hourly.columns)
+    return back.where(F.col("data_type") == data_type).select(*hourly.columns)
 
 
 def ingest_weather_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def ingest_weather_history(spark: SparkSession, base_dir: str, out_dir: str | No
     payloads go to ``rejects`` with a reason."""
     root = _out(spark, out_dir, "bronze_weather")
     hourly, rejects = weather.hourly_weather(read_table(spark, base_dir, WEATHER_PAYLOADS), "historical")
-    return _write_weather(spark, hourly, rejects, root)
+    return _write_weather(spark, hourly, rejects, root, "historical")
 
 
 def ingest_weather_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def ingest_weather_forecast(spark: SparkSession, base_dir: str, out_dir: str | N
     root = _out(spark, out_dir, "bronze_weather")
     hourly, rejects = weather.hourly_weather(read_table(spark, base_dir, WEATHER_PAYLOADS), "forecast")
     latest = weather.latest_fetch(hourly, ["city", "latitude", "longitude", "timestamp"])
-    return _write_weather(spark, latest, rejects, root)
+    return _write_weather(spark, latest, rejects, root, "forecast")
 
 
 PARTICLE_COLUMNS = [
@@ -100,23 +102,31 @@ def ingest_particle_files(
     return spark.read.schema(schema).parquet(root).select(*PARTICLE_COLUMNS)
 
 
+def _snapshot(spark: SparkSession, root: str, written: DataFrame, run_date: str) -> DataFrame:
+    """The rows of one run date, found by their partitions."""
+    year, month, day = run_date.split("-")
+    parts = {"run_year": int(year), "run_month": int(month), "run_day": int(day)}
+    back = spark.read.schema(written.schema).parquet(root)
+    return back.where(" AND ".join(f"CAST({name} AS INT) = {value}" for name, value in parts.items()))
+
+
 def ingest_harvest_workbooks(spark: SparkSession, base_dir: str, run_date: str = "2024-09-01", out_dir: str | None = None) -> DataFrame:
     """First sheets of the harvest workbooks to a bronze snapshot of the run date.
 
-    Workbooks lacking a tpu or reactor column are logged as warnings.
+    Every workbook lacking a tpu or reactor column is listed under ``_warnings``; their
+    count and the folder are logged.
     """
     root = _out(spark, out_dir, "bronze_harvest")
     rows, files = read_table(spark, base_dir, SHEET_ROWS), read_table(spark, base_dir, LANDED_FILES)
-    lacking = sheets.missing_required_columns(rows, files)
-    n_lacking = lacking.count()
-    if n_lacking:
-        for r in lacking.limit(20).collect():
-            log.warning("harvest workbook %s lacks columns %s", r["path"], list(r["missing"]))
+    warnings = f"{root}/_warnings/run_date={run_date}"
+    sheets.missing_required_columns(rows, files).write.mode("overwrite").parquet(warnings)
+    lacking = spark.read.parquet(warnings).count()
+    if lacking:
+        log.warning("%d harvest workbooks lack a required column; see %s", lacking, warnings)
     records = sheets.harvest_records(rows, files, F.lit(run_date))
     snap = records.withColumns(partition_parts(F.col("processing_date"), prefix="run_"))
     writers.write_partitioned(snap, root, ["run_year", "run_month", "run_day"])
-    back = spark.read.schema(snap.schema).parquet(root)
-    return back.select(*records.columns)
+    return _snapshot(spark, root, snap, run_date).select(*records.columns)
 
 
 def ingest_growth_workbooks(spark: SparkSession, base_dir: str, run_date: str = "2024-09-01", out_dir: str | None = None) -> DataFrame:
@@ -127,8 +137,7 @@ def ingest_growth_workbooks(spark: SparkSession, base_dir: str, run_date: str =
         "sheet_tpu", F.col("tpu")
     )
     writers.write_partitioned(snap, root, ["sheet_tpu", "run_year", "run_month", "run_day"])
-    back = spark.read.schema(snap.schema).parquet(root)
-    return back.select(*records.columns)
+    return _snapshot(spark, root, snap, run_date).select(*records.columns)
 
 
 BACKFILL_SENSOR_DAYS_SQL = """

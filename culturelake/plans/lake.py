@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from culturelake.functions.calendar import utc_date
+from culturelake.functions.values import utc_instant
 from culturelake.operators import density
 from culturelake.session import fresh_dir
 from culturelake.sinks import writers
@@ -64,19 +64,21 @@ def land_raw_csv(spark: SparkSession, base_dir: str, run_date: str = "2024-06-15
     ``load_date=<run_date>``; landing the same date again replaces only that folder."""
     root = _out(spark, out_dir, "landing")
     rows = read_table(spark, base_dir, DENSITY_READINGS)
-    batch = rows.where(utc_date(F.col("ingested_at")) == F.lit(run_date).cast("date")).withColumn(
-        "load_date", F.lit(run_date).cast("date")
-    )
-    writers.write_partitioned(batch, root, ["load_date"], fmt="csv", options=writers.CSV_OPTIONS)
-    landed = writers.read_csv(spark, root, LANDED_SCHEMA)
-    return landed.where(F.col("load_date") == F.lit(run_date).cast("date"))
+    start = utc_instant(f"{run_date} 00:00:00")
+    batch = rows.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 24 HOURS")))
+    # The date's whole folder is written, so an empty batch replaces an earlier one too.
+    folder = f"{root}/load_date={run_date}"
+    writers.write_csv(batch, folder, mode="overwrite")
+    landed = writers.read_csv(spark, folder, DENSITY_SCHEMA)
+    return landed.withColumn("load_date", F.lit(run_date).cast("date"))
 
 
 def load_frame_to_table(
     spark: SparkSession, base_dir: str, mode: str = "replace", table: str | None = None, location: str | None = None
 ) -> DataFrame:
     """Load the daily density fact into a named table and return the table's contents."""
-    location = _out(spark, location, "tables")
+    appends = mode == "append" and table is not None and spark.catalog.tableExists(table)
+    location = location if appends else _out(spark, location, "tables")  # a table that exists stays where it is
     name = table or "fact_density_daily_" + location.rstrip("/").rsplit("/", 1)[-1][:12]
     writers.load_to_table(density.fact_density_daily(read_table(spark, base_dir, DENSITY_READINGS)), name, mode, location)
     return spark.table(name)

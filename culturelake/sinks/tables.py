@@ -27,8 +27,8 @@ def _quote(name: str) -> str:
 
 def _swap(spark: SparkSession, table: str, new_contents: DataFrame, location: str) -> None:
     new_contents.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(_quote(table))
 
 
 def update(

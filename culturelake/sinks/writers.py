@@ -28,7 +28,11 @@ CSV_OPTIONS = {
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Nulls are written as nothing and empty text as two quotes; a null marker that no text holds tells them apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00"}
 
 TABLE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 # Rows per output file before a partition value is spread over more tasks.
@@ -82,7 +86,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict
     """Read CSV written by :func:`write_csv` with the given column types."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .options(**(options or {}))
         .csv(path)

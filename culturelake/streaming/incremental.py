@@ -14,10 +14,12 @@ to keep a job running continuously instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from culturelake.functions.calendar import utc_date
 from culturelake.operators import particles
@@ -49,13 +51,13 @@ def _start(
     return writer.start()
 
 
-def density_batches(spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int = 16) -> DataFrame:
+def _files(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
+def density_batches(spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed density batches as a stream, oldest files first, with load_date."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    stream = _files(spark.readStream.schema(schema), max_files_per_trigger).parquet(landing_dir)
     return stream.withColumn("load_date", utc_date(F.col("ingested_at")))
 
 
@@ -66,43 +68,63 @@ def ingest_density(
     checkpoint_dir: str,
     schema: T.StructType,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append landed density rows to a bronze sink partitioned by load_date."""
-    query = _start(density_batches(spark, landing_dir, schema), sink_dir, checkpoint_dir, ["load_date"], processing_time)
+    """Append landed density rows to a bronze sink partitioned by load_date.
+
+    All files that have arrived form one micro-batch unless ``max_files_per_trigger`` says otherwise.
+    """
+    stream = density_batches(spark, landing_dir, schema, max_files_per_trigger)
+    query = _start(stream, sink_dir, checkpoint_dir, ["load_date"], processing_time)
     if not processing_time:
         query.awaitTermination()
     return query
 
 
-def particle_stream(
-    spark: SparkSession, landing_dir: str, landed_files: DataFrame, max_files_per_trigger: int = 16
-) -> DataFrame:
-    """Landed particle lines as a stream, parsed into particle rows.
-
-    Each landed file carries the lines of whole export files.  Qualification
-    and lineage come from a stream-static join with the file listing; the
-    processing date is the UTC date of each export file's own modification time.
-    """
-    lines = (
-        spark.readStream.schema(PARTICLE_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
-    files = particles.particle_files(landed_files)
-    return particles.particle_rows(lines, files, date_of="file_time")
-
-
 def ingest_particles(
     spark: SparkSession,
     landing_dir: str,
-    landed_files: DataFrame,
+    landed_files: DataFrame | Callable[[], DataFrame],
     sink_dir: str,
     checkpoint_dir: str,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append parsed particle rows to a bronze sink partitioned by processing_date."""
-    df = particle_stream(spark, landing_dir, landed_files)
-    query = _start(df, sink_dir, checkpoint_dir, ["processing_date"], processing_time)
+    """Add parsed particle rows to a bronze sink, by arrival and processing date.
+
+    Qualification and lineage come from the file listing; pass a function to have it read
+    anew for every micro-batch.  Lines whose file isn't listed yet wait beside the
+    checkpoint and are tried again at the start and end of every run.  Each micro-batch,
+    and the late lines together, replace a folder of their own, so a repeated step never
+    doubles a row.  The processing date is the UTC date of each file's modification time.
+    """
+    waiting = f"{checkpoint_dir.rstrip('/')}_waiting"
+
+    def listing() -> DataFrame:
+        return landed_files() if callable(landed_files) else landed_files
+
+    def put(lines: DataFrame, arrival: str) -> None:
+        rows = particles.particle_rows(lines, particles.particle_files(listing()), date_of="file_time")
+        rows.write.mode("overwrite").partitionBy("processing_date").option("partitionOverwriteMode", "static").parquet(
+            f"{sink_dir}/arrival={arrival}"
+        )
+
+    def take(lines: DataFrame, batch: int) -> None:
+        unlisted = lines.join(listing().select(F.col("path").alias("file_path")), "file_path", "left_anti")
+        unlisted.write.mode("overwrite").parquet(f"{waiting}/batch={batch}")
+        late = spark.read.schema(PARTICLE_LINE_SCHEMA).parquet(f"{waiting}/batch={batch}").select("file_path").distinct()
+        put(lines.join(late, "file_path", "left_anti"), f"batch_{batch}")
+
+    def retry() -> None:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(waiting)
+        if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop):
+            put(spark.read.schema(PARTICLE_LINE_SCHEMA).parquet(waiting), "late")
+
+    retry()
+    lines = _files(spark.readStream.schema(PARTICLE_LINE_SCHEMA), max_files_per_trigger).parquet(landing_dir)
+    writer = lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_dir)
+    query = (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
     if not processing_time:
         query.awaitTermination()
+        retry()
     return query
