@@ -44,8 +44,11 @@ def train_dictionary(docs: DataFrame, tokenizer: bytes, key: str, text: str) ->
     import zstandard
 
     encode = load_encoder(tokenizer)
-    sample = docs.select(F.xxhash64(key).alias("_order"), F.substring(text, 1, SAMPLE_CHARACTERS).alias("_text")).where("_text <> ''")
-    arrays = [serialized(encode(row._text)) for row in sample.orderBy("_order", "_text").limit(SAMPLE_ROWS).collect()]
+    # Only hashes are sorted; the texts are looked up for the chosen ones.
+    chosen = docs.select(F.xxhash64(key).alias("_order")).distinct().orderBy("_order").limit(SAMPLE_ROWS)
+    texts = docs.select(F.xxhash64(key).alias("_order"), F.substring(text, 1, SAMPLE_CHARACTERS).alias("_text")).where("_text <> ''")
+    sample = texts.join(F.broadcast(chosen), "_order").groupBy("_order").agg(F.min("_text").alias("_text")).orderBy("_order")
+    arrays = [serialized(encode(row._text)) for row in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too small samples to train on
