@@ -98,7 +98,7 @@ def fit_curve(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
     """Build the model from at most ``rows`` labelled documents of each class, those of smallest hashed key.
 
-    At most the first 64 KB of a training text are used.  Without texts of both classes the
+    At most 16,384 characters of a training text are used.  Without texts of both classes the
     model knows only how frequent label 1 is.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
@@ -106,7 +106,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     share = known.agg(F.avg("_label")).first()[0]
     chosen = docs.join(F.broadcast(ordered[0].unionByName(ordered[1])), key).orderBy(F.xxhash64(key), key)
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in chosen.select("_label", F.substring(F.coalesce(text, F.lit("")), 1, 1 << 16).alias("text")).toLocalIterator():
+    for row in chosen.select("_label", F.substring(F.coalesce(text, F.lit("")), 1, 1 << 14).alias("text")).toLocalIterator():
         texts[row._label].append(row.text.encode())
     base = float(np.log((share or 0.5) + 1e-3) - np.log(1 - (share or 0.5) + 1e-3))
     if min(map(len, texts.values())) < 2:

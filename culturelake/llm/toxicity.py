@@ -8,10 +8,11 @@ known words.  Training sees a bounded sample of labelled rows; scoring sees ever
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
@@ -25,7 +26,7 @@ NGRAMS = (3, 4, 5)
 #: Neutral words added to every text's mean.
 PADDING = 10
 #: Labelled rows that training uses at most.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 5000
 #: Texts that an n-gram must occur in to be learned.
 LEAST_TEXTS = 4
 #: Passes over the training rows, learning rate, and the scale of the averaged vectors.
@@ -66,23 +67,26 @@ def subwords(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(parts) for parts in zip(*out))
 
 
-def train(features: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = EPOCHS, rate: float = RATE) -> np.ndarray:
+def train(buckets: np.ndarray, weights: np.ndarray, sizes: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, rate: float = RATE) -> np.ndarray:
     """Fit embeddings and softmax together; returns the logit that each bucket adds, and a bias at the end.
 
+    ``buckets`` and ``weights`` hold the n-grams of all texts, ``sizes`` how many each text has.
     N-grams of fewer than ``LEAST_TEXTS`` texts are left out, as they would only memorise those.
     """
     random = np.random.default_rng(7)
-    texts = np.bincount(np.concatenate([buckets for buckets, _ in features]), minlength=BUCKETS)
-    features = [(b[keep], w[keep] * SCALE) for b, w in features for keep in [texts[b] >= LEAST_TEXTS]]
+    texts = np.bincount(buckets, minlength=BUCKETS)
+    kept = texts[buckets] >= LEAST_TEXTS
+    bounds = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(sizes)])]
+    all_buckets, all_weights = buckets[kept], weights[kept] * np.float32(SCALE)
     vectors = random.normal(0, 0.01, (BUCKETS, WIDTH)).astype(np.float32)
     softmax = random.normal(0, 0.5, (WIDTH, 2)).astype(np.float32)
     bias = np.log(np.bincount(labels, minlength=2) + 1.0)
     seen = np.full(BUCKETS, 1e-6, np.float32)
     for epoch in range(epochs):
         for some in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 32)):
-            buckets = np.concatenate([features[i][0] for i in some])
-            weights = np.concatenate([features[i][1] for i in some])
-            starts = np.cumsum([0, *[len(features[i][0]) for i in some]])
+            buckets = np.concatenate([all_buckets[bounds[i] : bounds[i + 1]] for i in some])
+            weights = np.concatenate([all_weights[bounds[i] : bounds[i + 1]] for i in some])
+            starts = np.cumsum([0, *(bounds[some + 1] - bounds[some])])
             full = np.diff(starts) > 0
             mean = np.zeros((len(some), WIDTH), np.float32)
             if len(buckets):
@@ -128,26 +132,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
     sample = known.orderBy(F.xxhash64(key), key).limit(rows)
     chosen = docs.select(key, F.coalesce(text, F.lit("")).alias("_text")).join(F.broadcast(sample), key)
-    features, found = [], []
 
-    def run(batches):
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [features_of(t) for t in batch.column("_text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("_label"),
-                    pa.array([b.astype(np.int32).tobytes() for b, _ in pairs], pa.binary()),
-                    pa.array([w.astype(np.float32).tobytes() for _, w in pairs], pa.binary()),
-                ],
-                names=["label", "buckets", "weights"],
-            )
-
-    for row in chosen.select("_label", "_text").mapInArrow(run, "label int, buckets binary, weights binary").toLocalIterator():
-        features.append((np.frombuffer(row.buckets, np.int32), np.frombuffer(row.weights, np.float32)))
-        found.append(row.label)
-    if not found:
-        return np.zeros(BUCKETS + 1)
-    return train(features, np.array(found))
+            found = [pa.array([x[i].astype(t).tobytes() for x in pairs], pa.binary()) for i, t in ((0, np.int32), (1, np.float32))]
+            yield pa.RecordBatch.from_arrays([batch.column("_order"), batch.column("_label"), *found], names=["order", "label", "buckets", "weights"])
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := [*batches]) else None
+        if rows is not None:
+            buckets, weights = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("buckets", np.int32), ("weights", np.float32)))
+            sizes = pc.binary_length(rows["buckets"]).to_numpy() // 4
+            model = train(buckets, weights, sizes, rows["label"].to_numpy()).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], names=["model"])
+
+    # The bounded sample is described in parallel and trained on in one task, off the driver.
+    described = chosen.withColumn("_order", F.xxhash64(key, "_text")).select("_order", "_label", "_text")
+    described = described.mapInArrow(describe, "order long, label int, buckets binary, weights binary")
+    model = described.repartition(1).sortWithinPartitions("order").mapInArrow(fit, "model binary").first()
+    return np.frombuffer(model.model, np.float32) if model else np.zeros(BUCKETS + 1, np.float32)
 
 
 def score_toxicity(docs: DataFrame, logit: np.ndarray, text: str = "text", out: str = "toxicity") -> DataFrame:
