@@ -160,7 +160,7 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
             shared = shared.join(classes.select("class", "minhashes"), "class")
         parts = F.ceil(F.col("size") / BUCKET)
         part = F.pmod(F.xxhash64("class", "path"), parts)
-        members = F.collect_list(F.struct("class", "minhashes")).alias("members")
+        members = F.array_sort(F.collect_list(F.struct("class", "minhashes"))).alias("members")
         buckets = shared.groupBy("path", (parts > 1).alias("large"), part.alias("part")).agg(members)
         compared = materialize(compare_buckets(buckets, similarity), "buckets")
         links = compared.where("b is not null").select("a", "b")
