@@ -33,6 +33,8 @@ RECALL = 0.9999
 BUCKET = 128
 #: Minhashes kept of each set, and how far below the threshold their estimate may lie.
 MINHASHES, SLACK = 64, 0.2
+#: Estimate from which a link is all but certain, and spanning trees over less certain ones.
+CERTAIN, TREES = 0.95, 8
 
 _FACTORS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -100,17 +102,46 @@ def document_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity:
 
 
 def strongest_links(signatures: np.ndarray, least: float) -> tuple[list[tuple[int, int]], list[int]]:
-    """Links that connect all similar sets of a bucket, the most similar first, and one member of each group."""
+    """Links that connect all similar sets of a bucket, the most similar first, and one member of each group.
+
+    An estimate near the threshold can be wrong, and a group held together by one such link
+    would fall apart when it is checked.  So only near-certain links are taken once; over the
+    others ``TREES`` spanning trees are laid that share no link.
+    """
     alike = (signatures[:, None, :] == signatures[None, :, :]).mean(2)
     a, b = np.nonzero(np.triu(alike >= least, 1))
-    group, links = list(range(len(signatures))), []
-    for k in np.argsort(-alike[a, b], kind="stable"):
-        x, y = int(a[k]), int(b[k])
-        gx, gy = group[x], group[y]
-        if gx != gy:
-            links.append((x, y))
-            group = [gx if g == gy else g for g in group]
-    return links, sorted({group.index(g) for g in group})
+    order = np.argsort(-alike[a, b], kind="stable")
+    left = np.stack([a, b], 1)[order]
+    certain = int((alike[a, b] >= CERTAIN).sum())
+    sure, links = np.arange(len(signatures)), []
+    joined = spanning_tree(left[:certain], sure)
+    links += left[:certain][joined].tolist()
+    left, groups = left[certain:], None
+    for _ in range(TREES):
+        left = left[sure[left[:, 0]] != sure[left[:, 1]]]
+        group = sure.copy()
+        joined = spanning_tree(left, group)
+        links += left[joined].tolist()
+        left = left[~joined]
+        groups = group if groups is None else groups
+    return [*map(tuple, links)], np.unique(groups, return_index=True)[1].tolist()
+
+
+def spanning_tree(edges: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which edges, taken in order, join two groups; ``group`` is updated in place."""
+    joined = np.zeros(len(edges), bool)
+    at = 0
+    while at < len(edges):
+        apart = group[edges[at:, 0]] != group[edges[at:, 1]]
+        step = int(apart.argmax())
+        if not apart[step]:
+            break
+        at += step
+        x, y = edges[at]
+        joined[at] = True
+        group[group == group[y]] = group[x]
+        at += 1
+    return joined
 
 
 def compare_buckets(buckets: DataFrame, similarity: float) -> DataFrame:

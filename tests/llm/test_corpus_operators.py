@@ -58,8 +58,9 @@ def test_substrings_equal_brute_force(docs):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_similar_documents_equal_brute_force(docs):
-    rows = [(r.doc_id, re.findall(r"[a-z0-9]+", (r.text or "").lower())) for r in docs.where("doc_id is null or doc_id <> 5").collect()]
+def brute_force_classes(docs):
+    """Ranked key and lowest ranked key of the linked group, per document."""
+    rows = [(r.doc_id, re.findall(r"[a-z0-9]+", (r.text or "").lower())) for r in docs.collect()]
     sets = [(k, {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()) for k, w in rows]
     group = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
@@ -67,8 +68,27 @@ def test_similar_documents_equal_brute_force(docs):
         if x and y and len(x & y) >= 0.8 * len(x | y) and group[a] != group[b]:
             group = [group[a] if g == group[b] else g for g in group]
     lowest = {g: min(rank(sets[i][0]) for i in range(len(sets)) if group[i] == g) for g in group}
-    got = similar_documents(docs.where("doc_id is null or doc_id <> 5")).collect()
-    assert sorted((rank(r.doc_id), rank(r.class_id)) for r in got) == sorted((rank(k), lowest[g]) for (k, _), g in zip(sets, group))
+    return sorted((rank(k), lowest[g]) for (k, _), g in zip(sets, group))
+
+
+def test_families_near_the_threshold_stay_linked(spark):
+    """Made-up families whose members are about as similar as the threshold."""
+    random, rows = np.random.default_rng(11), []
+    for family in range(40):
+        base = random.integers(0, 5000, 300)
+        for _ in range(int(random.choice([2, 5, 20]))):
+            words, edits = base.copy(), int(random.integers(3, 9))
+            words[random.integers(0, 300, edits)] = random.integers(5000, 9000, edits)
+            rows.append((len(rows), " ".join(f"w{w}" for w in words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = similar_documents(docs).collect()
+    assert sorted((rank(r.doc_id), rank(r.class_id)) for r in got) == brute_force_classes(docs)
+
+
+def test_similar_documents_equal_brute_force(docs):
+    known = docs.where("doc_id is null or doc_id <> 5")
+    got = similar_documents(known).collect()
+    assert sorted((rank(r.doc_id), rank(r.class_id)) for r in got) == brute_force_classes(known)
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns and kept.where("doc_id % 6 = 3").count() == 0
     assert similar_documents(docs.limit(0)).count() == 0
