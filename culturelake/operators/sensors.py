@@ -59,7 +59,8 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
+def text_literal(value: str) -> str:
+    """A text as a SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -70,8 +71,8 @@ def long_rows_sql(names: Sequence[str], value_sql=lambda n: f"CAST({quote(n)} AS
     column, so a feed with hundreds of sensors plans in one parse.
     """
     items = ", ".join(
-        f"named_struct('parameter_name', {_text(n)}, 'tpu', {_text(sensor_tag(n, TPU_TAG))}, "
-        f"'reactor', {_text(sensor_tag(n, REACTOR_TAG))}, 'value', {value_sql(n)})"
+        f"named_struct('parameter_name', {text_literal(n)}, 'tpu', {text_literal(sensor_tag(n, TPU_TAG))}, "
+        f"'reactor', {text_literal(sensor_tag(n, REACTOR_TAG))}, 'value', {value_sql(n)})"
         for n in names
     )
     if not items:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culturelake.functions.values import utc_instant
-from culturelake.operators import analytics, density, dims, forecast, kpis, sensors, sheets
+from culturelake.operators import analytics, density, dims, forecast, kpis, sensors, sheets, status
 from culturelake.plans import warehouse
 from culturelake.quality import alerts, checks
 from culturelake.session import fresh_dir
@@ -193,6 +193,16 @@ def sensor_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.sensor_alerts(read_table(spark, base_dir, SENSOR_WIDE))
 
 
+def equipment_status(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each sensor's latest valid reading, its age and the scans missed since."""
+    return status.equipment_status(read_table(spark, base_dir, SENSOR_WIDE), _ts(as_of) if as_of else None)
+
+
+def weather_outlook(spark: SparkSession, base_dir: str, as_of: str = "2024-08-19 12:30") -> DataFrame:
+    """Current conditions and daily forecast of every weather site."""
+    return status.weather_outlook(read_table(spark, base_dir, WEATHER_PAYLOADS), as_of)
+
+
 def sql_query(
     spark: SparkSession,
     base_dir: str,
