@@ -75,7 +75,10 @@ def browse_readings(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 
 def browse_sensor_readings(spark: SparkSession, base_dir: str, **params) -> DataFrame:
     """One page of long sensor readings (see :func:`analytics.browse_sensor_readings`)."""
-    readings = sensors.sensor_readings(read_table(spark, base_dir, SENSOR_WIDE))
+    wide = read_table(spark, base_dir, SENSOR_WIDE)
+    if (name := params.get("parameter_name")) is not None:  # only that sensor's column is read
+        wide = wide.select("DateTime", *[sensors.quote(c) for c in sensors.sensor_columns(wide) if c == name])
+    readings = sensors.sensor_readings(wide)
     return analytics.browse_sensor_readings(readings, **params)
 
 

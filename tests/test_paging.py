@@ -50,3 +50,16 @@ def test_rejects_bad_requests(fact):
 def test_page_is_planned_as_top_k(fact):
     plan = analytics.browse_readings(fact, limit=3, page_no=2)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_one_parameter_reads_one_sensor_column(spark, small_dir):
+    from culturelake.operators import analytics, sensors
+    from culturelake.plans import reports
+
+    wide = spark.read.parquet(f"{small_dir}/sensor_wide.parquet")
+    name = sensors.sensor_columns(wide)[3]
+    page = reports.browse_sensor_readings(spark, small_dir, parameter_name=name)
+    scan = page._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1]
+    assert name in scan and scan.split(">")[0].count(":") == 2
+    assert page.collect() == analytics.browse_sensor_readings(sensors.sensor_readings(wide), parameter_name=name).collect()
+    assert reports.browse_sensor_readings(spark, small_dir, parameter_name="none such").count() == 0
