@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from culturelake.functions.values import utc_instant
 from culturelake.operators.sensors import quote, text_literal
-from culturelake.operators.weather import _FLAT_SQL, flatten_payloads, latest_fetch, split_payloads
+from culturelake.operators.weather import FLAT_HOURS_SQL, flatten_payloads, latest_fetch, split_payloads
 from culturelake.quality.alerts import SENTINEL
 
 SITE = ("city", "latitude", "longitude")
@@ -110,7 +110,7 @@ FROM aged LEFT JOIN times ON last_read_at IS NULL OR t > last_read_at
 GROUP BY ALL
 """
 
-WEATHER_OUTLOOK_SQL = _FLAT_SQL.replace(
+WEATHER_OUTLOOK_SQL = FLAT_HOURS_SQL.replace(
     "data_type = '{data_type}'",
     "data_type IN ('historical', 'forecast') AND CAST(timezone('UTC', fetch_timestamp) AS DATE) <= DATE '{day}'",
 ) + """

@@ -101,7 +101,7 @@ def fact_weather_daily(payloads: DataFrame, site: str = FARM_SITE) -> DataFrame:
     )
 
 
-_FLAT_SQL = """
+FLAT_HOURS_SQL = """
 WITH p AS (
   SELECT * FROM weather_payloads
   WHERE data_type = '{data_type}' AND hourly IS NOT NULL
@@ -130,13 +130,13 @@ WITH p AS (
 )
 """
 
-WEATHER_HISTORY_SQL = _FLAT_SQL.format(data_type="historical") + """
+WEATHER_HISTORY_SQL = FLAT_HOURS_SQL.format(data_type="historical") + """
 SELECT *, strftime(timestamp, '%Y') AS year, strftime(timestamp, '%m') AS month,
        strftime(timestamp, '%d') AS day, strftime(timestamp, '%H') AS hour
 FROM flat
 """
 
-WEATHER_FORECAST_SQL = _FLAT_SQL.format(data_type="forecast") + """
+WEATHER_FORECAST_SQL = FLAT_HOURS_SQL.format(data_type="forecast") + """
 , ranked AS (
   SELECT *, row_number() OVER (PARTITION BY city, latitude, longitude, timestamp
                                ORDER BY fetch_timestamp DESC, payload_id DESC) AS rn
@@ -149,7 +149,7 @@ SELECT payload_id, timestamp, solar_radiation, direct_normal_irradiance, tempera
 FROM ranked WHERE rn = 1
 """
 
-FACT_WEATHER_DAILY_SQL = _FLAT_SQL.format(data_type="historical") + """
+FACT_WEATHER_DAILY_SQL = FLAT_HOURS_SQL.format(data_type="historical") + """
 , ranked AS (
   SELECT *, row_number() OVER (PARTITION BY timestamp ORDER BY fetch_timestamp DESC, payload_id DESC) AS rn
   FROM flat WHERE city = 'Tel Arvona'
