@@ -1,11 +1,13 @@
 """Join documents whose word n-gram sets are similar (Jaccard).
 
-The join follows chosen paths.  Each set samples a few of its own n-grams with a shared
-hash; sets that sampled the same one meet in a bucket.  Small buckets are compared
-directly.  Larger ones are compared in parts, and one set of each similar group goes on to
-deeper buckets, chosen by a further token.  Independent runs repeat this until a pair at
-the threshold is found with the wanted probability.  All candidates are then checked on
-their full n-gram sets.
+Each set samples a few of its own n-grams with a shared hash; sets that sampled the same one
+meet in a bucket.  Independent runs repeat this until a pair at the threshold meets with the
+wanted probability.  All sets of a bucket are compared by their minhashes, and sets that may
+be similar, directly or through others, form a group.  Inside each group every pair is then
+compared on its full n-gram sets.
+
+Large buckets and groups are cut into parts, and each two parts are compared as one tile.  A
+tile returns only enough links to connect its similar sets.
 
 Documents with equal n-gram sets form a class from the start and are compared once.
 """
@@ -17,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -29,23 +31,33 @@ from culturelake.llm.text import FOLD, Words, hash_words, mix, text_slices, wind
 NGRAM, SIMILARITY = 5, 0.8
 #: Probability with which a pair at the threshold is found.
 RECALL = 0.9999
-#: Sets that are compared with each other at once.
-BUCKET = 128
-#: Minhashes kept of each set, and how far below the threshold their estimate may lie.
-MINHASHES, SLACK = 64, 0.2
-#: Estimate from which a link is all but certain, and spanning trees over less certain ones.
-CERTAIN, TREES = 0.95, 8
+#: Sets and bytes of n-grams in a part of a large bucket or group.
+PART_SETS, PART_BYTES = 512, 1 << 22
+#: Minhashes kept of each set.
+MINHASHES = 64
+#: Sets from which an n-gram counts as common: its pairs are counted by a matrix product.
+COMMON = 32
 
 _FACTORS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def runs_needed(recall: float) -> int:
-    """Runs until a pair at the threshold meets with probability ``recall``.
+    """Runs until a pair at the threshold meets, but for half of the pairs that ``recall`` lets go.
 
     The pair shares at least ``similarity`` of the larger set, so in each run both sample
     the same n-gram once on average and miss each other with probability 1/e at most.
     """
-    return math.ceil(-math.log(1 - recall))
+    return math.ceil(-math.log((1 - recall) / 2))
+
+
+def least_agreeing(similarity: float, recall: float) -> int:
+    """Minhashes in which a pair at the threshold agrees, but for the other half of the pairs that ``recall`` lets go."""
+    below = 0.0
+    for count in range(MINHASHES):
+        below += math.comb(MINHASHES, count) * similarity**count * (1 - similarity) ** (MINHASHES - count)
+        if below > (1 - recall) / 2:
+            return count
+    return MINHASHES
 
 
 def ngram_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -101,132 +113,162 @@ def document_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity:
     return docs.mapInArrow(run, schema.add("class", "binary").add("minhashes", "binary").add("paths", ArrayType(LongType())))
 
 
-def strongest_links(signatures: np.ndarray, least: float) -> tuple[list[tuple[int, int]], list[int]]:
-    """Links that connect all similar sets of a bucket, the most similar first, and one member of each group.
-
-    An estimate near the threshold can be wrong, and a group held together by one such link
-    would fall apart when it is checked.  So only near-certain links are taken once; over the
-    others ``TREES`` spanning trees are laid that share no link.
-    """
-    alike = (signatures[:, None, :] == signatures[None, :, :]).mean(2)
-    a, b = np.nonzero(np.triu(alike >= least, 1))
-    order = np.argsort(-alike[a, b], kind="stable")
-    left = np.stack([a, b], 1)[order]
-    certain = int((alike[a, b] >= CERTAIN).sum())
-    sure, links = np.arange(len(signatures)), []
-    joined = spanning_tree(left[:certain], sure)
-    links += left[:certain][joined].tolist()
-    left, groups = left[certain:], None
-    for _ in range(TREES):
-        left = left[sure[left[:, 0]] != sure[left[:, 1]]]
-        group = sure.copy()
-        joined = spanning_tree(left, group)
-        links += left[joined].tolist()
-        left = left[~joined]
-        groups = group if groups is None else groups
-    return [*map(tuple, links)], np.unique(groups, return_index=True)[1].tolist()
-
-
-def spanning_tree(edges: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Which edges, taken in order, join two groups; ``group`` is updated in place."""
-    joined = np.zeros(len(edges), bool)
-    at = 0
-    while at < len(edges):
-        apart = group[edges[at:, 0]] != group[edges[at:, 1]]
-        step = int(apart.argmax())
-        if not apart[step]:
-            break
-        at += step
-        x, y = edges[at]
-        joined[at] = True
-        group[group == group[y]] = group[x]
-        at += 1
-    return joined
-
-
-def compare_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
-    """Links inside bucket parts (``b`` set), and the members that go on from large buckets (``b`` null)."""
-    least = similarity - SLACK
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            path, a, b, kept = [], [], [], []
-            for where, large, members in zip(*(batch.column(name).to_pylist() for name in ("path", "large", "members"))):
-                found = [np.frombuffer(m["minhashes"], np.uint16) for m in members]
-                links, on = strongest_links(np.stack(found), least)
-                for x, y in links:
-                    path.append(where), a.append(members[x]["class"]), b.append(members[y]["class"]), kept.append(None)
-                for x in on if large else ():
-                    path.append(where), a.append(members[x]["class"]), b.append(None), kept.append(members[x]["minhashes"])
-            columns = [pa.array(path, pa.int64()), *[pa.array(c, pa.binary()) for c in (a, b, kept)]]
-            yield pa.RecordBatch.from_arrays(columns, names=["path", "a", "b", "minhashes"])
-
-    return buckets.mapInArrow(run, "path bigint, a binary, b binary, minhashes binary")
-
-
-def deeper(rows: DataFrame, similarity: float) -> DataFrame:
-    """The next buckets of each row: its minhashes act as tokens, sampled by a hash of the path."""
+def tiles(rows: DataFrame, group: str, parts: Column) -> DataFrame:
+    """Rows dealt out so that each two of a group's ``parts`` meet in one tile, whose rows follow each other."""
+    cut = rows.withColumn("_parts", parts.cast("int")).withColumn("part", F.pmod(F.xxhash64("class"), "_parts").cast("int"))
+    cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    keys = [F.col(group).alias("group"), F.least("part", "_other").alias("low"), F.greatest("part", "_other").alias("high")]
+    dealt = cut.select(*keys, "part", *[c for c in rows.columns if c != group])
+    return dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
+
+
+def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Each tile's rows and the two sides to compare; in a tile of one part both sides are all rows."""
+
+    def sides(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        tile = pa.Table.from_batches(held)
+        low, part = tile["low"][0].as_py(), tile["part"].to_numpy()
+        if low == tile["high"][0].as_py():
+            return tile, np.arange(len(part)), np.arange(len(part))
+        return tile, np.flatnonzero(part == low), np.flatnonzero(part != low)
+
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [batch.column(name).to_numpy(zero_copy_only=False) for name in ("group", "low", "high")]
+        new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+        if held and last != [k[0] for k in keys]:
+            yield sides(held)
+            held = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a:
+                yield sides(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+        last = [k[-1] for k in keys]
+    if held:
+        yield sides(held)
+
+
+def agreeing(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """In how many minhashes each set of one side agrees with each of the other."""
+    if len(one) * len(two) <= 256:
+        return (one[:, None] == two).sum(2)
+    found = np.zeros((len(one), len(two)), np.uint8)
+    for x, y in zip(np.ascontiguousarray(one.T), np.ascontiguousarray(two.T)):
+        found += x[:, None] == y
+    return found
+
+
+def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two sets share."""
+    n = len(sets)
+    grams, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], owner[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    holders = np.diff(first, append=len(grams))
+    number, held_by = np.repeat(np.arange(len(first)), holders), np.repeat(holders, holders)
+    found = np.zeros((n, n), np.int64)
+    rare = (held_by > 1) & (held_by < COMMON)
+    of, who = number[rare], owner[rare]
+    for step in range(1, int(held_by[rare].max(initial=1))):
+        same = of[step:] == of[:-step]
+        np.add.at(found, (who[:-step][same], who[step:][same]), 1)
+    found += found.T
+    _, of = np.unique(number[held_by >= COMMON], return_inverse=True)
+    who = owner[held_by >= COMMON]
+    for at in range(0, int(of.max(initial=-1)) + 1, 1 << 12):
+        a, b = np.searchsorted(of, [at, at + (1 << 12)])
+        holds = np.zeros((n, 1 << 12), np.float32)
+        holds[who[a:b], of[a:b] - at] = 1
+        found += (holds @ holds.T).astype(np.int64)
+    return found
+
+
+def spanning_links(linked: np.ndarray, one: np.ndarray, two: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all that is connected by ``linked``, a matrix of side ``one`` by side ``two``."""
+    if not linked.any():
+        return []
+    n = max(one[-1], two[-1]) + 1
+    whole = np.zeros((n, n), bool)
+    whole[np.ix_(one, two)] = linked
+    whole |= whole.T
+    left, links = whole.any(1), []
+    while left.any():
+        reached = [int(left.argmax())]
+        left[reached] = False
+        while reached:
+            x = reached.pop()
+            new = np.flatnonzero(whole[x] & left).tolist()
+            left[new] = False
+            links += [(x, y) for y in new]
+            reached += new
+    return links
+
+
+def candidate_links(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Links that connect all classes whose minhashes let them be similar."""
+    least = least_agreeing(similarity, recall)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit = np.uint64(int(2**64 / (similarity * MINHASHES)))
-        for batch in batches:
-            paths = batch.column("path").to_numpy().view(np.uint64)
-            tokens = np.array([np.frombuffer(m, np.uint16) for m in batch.column("minhashes").to_pylist()], np.uint64).reshape(-1, MINHASHES)
-            values = mix(mix(tokens + (np.arange(MINHASHES, dtype=np.uint64) << np.uint64(16))) ^ paths[:, None])
-            row, at = np.nonzero(values <= limit)
-            columns = [pa.array(mix(values[row, at]).view(np.int64)), batch.column("class").take(pa.array(row)), batch.column("minhashes").take(pa.array(row))]
-            yield pa.RecordBatch.from_arrays(columns, names=["path", "class", "minhashes"])
+        a, b = [], []
+        for tile, one, two in each_tile(batches):
+            found = np.frombuffer(b"".join(tile["minhashes"].to_pylist()), np.uint16).reshape(-1, MINHASHES)
+            linked = agreeing(found[one], found[two]) >= least
+            if tile["low"][0] == tile["high"][0]:
+                np.fill_diagonal(linked, False)
+            names = tile["class"]
+            for x, y in spanning_links(linked, one, two):
+                a.append(names[x].as_py()), b.append(names[y].as_py())
+            if len(a) >= 1 << 14:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (a, b)], names=["a", "b"])
+                a, b = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (a, b)], names=["a", "b"])
 
-    return rows.select("path", "class", "minhashes").mapInArrow(run, "path bigint, class binary, minhashes binary")
+    rows = classes.select(F.explode("paths").alias("path"), "class")
+    sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+    shared = rows.join(sizes, "path").join(classes.select("class", "minhashes"), "class")
+    return tiles(shared, "path", F.ceil(F.col("size") / PART_SETS)).select("group", "low", "high", "part", "class", "minhashes").mapInArrow(run, "a binary, b binary")
 
 
-def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of classes that are likely similar; within a bucket only enough to connect each group."""
-    rows = classes.select(F.explode("paths").alias("path"), "class")
-    first, found = True, None
-    while True:
-        sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        shared = rows.join(sizes, "path")
-        if first:
-            shared = shared.join(classes.select("class", "minhashes"), "class")
-        parts = F.ceil(F.col("size") / BUCKET)
-        part = F.pmod(F.xxhash64("class", "path"), parts)
-        members = F.array_sort(F.collect_list(F.struct("class", "minhashes"))).alias("members")
-        buckets = shared.groupBy("path", (parts > 1).alias("large"), part.alias("part")).agg(members)
-        compared = materialize(compare_buckets(buckets, similarity), "buckets")
-        links = compared.where("b is not null").select("a", "b")
-        found = links if found is None else found.unionByName(links)
-        on = compared.where("b is null").select("path", F.col("a").alias("class"), "minhashes")
-        if on.isEmpty():
-            return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        rows, first = materialize(deeper(on, similarity), "paths"), False
-
-
-def verified(links: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, ngram: int, similarity: float) -> DataFrame:
-    """Links whose full n-gram sets are similar enough, with the similarity."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "key"), "class")
+def full_sets(groups: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, ngram: int) -> DataFrame:
+    """The n-grams of each class that is in a group, with its group."""
+    ends = groups.withColumnRenamed("node", "class").join(classes.select("class", "key"), "class")
     wanted = docs.select(key, text).join(ends, docs[key].eqNullSafe(ends["key"])).select("class", text)
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch, text):
                 found = ngram_sets(hash_words(texts, FOLD), ngram)
                 kept = [(c, s.tobytes()) for c, s in zip(part.column("class").to_pylist(), found) if len(s) and class_of(s) == c]
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.binary()) for i in (0, 1)], names=["class", "grams"])
 
-    grams = materialize(wanted.mapInArrow(sets, "class binary, grams binary").dropDuplicates(["class"]), "sets")
-    pairs = links.join(grams.withColumnsRenamed({"class": "a", "grams": "_a"}), "a").join(grams.withColumnsRenamed({"class": "b", "grams": "_b"}), "b")
+    grams = wanted.mapInArrow(run, "class binary, grams binary").dropDuplicates(["class"])
+    return grams.join(groups.withColumnRenamed("node", "class"), "class")
 
-    def jaccard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = []
-            for one, two in zip(batch.column("_a"), batch.column("_b")):
-                x, y = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(two.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                values.append(both / (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(values, pa.float64())], names=["a", "b", "jaccard"])
 
-    return pairs.mapInArrow(jaccard, "a binary, b binary, jaccard double").where(F.col("jaccard") >= similarity)
+def verified(sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that connect all similar classes."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, one, two in each_tile(batches):
+            names = tile["class"].to_pylist()
+            grams = [np.frombuffer(g, np.uint64) for g in tile["grams"].to_pylist()]
+            size, both = np.array([len(g) for g in grams]), shared_ngrams(grams)
+            linked = (both / (size[:, None] + size - both) >= similarity)[np.ix_(one, two)]
+            if tile["low"][0] == tile["high"][0]:
+                np.fill_diagonal(linked, False)
+            rows = [(names[x], names[y]) for x, y in spanning_links(linked, one, two)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows)], names=["a", "b"])
+
+    sizes = sets.groupBy("root").agg(F.count("*").alias("size"), F.sum(F.octet_length("grams")).alias("bytes"))
+    parts = F.least("size", F.greatest(F.ceil(F.col("size") / PART_SETS), F.ceil(F.col("bytes") / PART_BYTES)))
+    dealt = tiles(sets.join(sizes, "root"), "root", parts).drop("size", "bytes")
+    return dealt.mapInArrow(run, "a binary, b binary")
 
 
 def similar_documents(
@@ -245,7 +287,8 @@ def similar_documents(
     same = sets.where("class is not null").groupBy("class")
     classes = same.agg(F.min(F.struct("key", "minhashes", "paths")).alias("one"), F.count("*").alias("copies"))
     classes = materialize(classes.select("class", "one.*", "copies"), "classes")
-    links = materialize(verified(candidate_links(classes, similarity), classes, docs, key, text, ngram, similarity), "links")
+    groups = materialize(components(candidate_links(classes, similarity, recall)), "groups")
+    links = materialize(verified(materialize(full_sets(groups, classes, docs, key, text, ngram), "sets"), similarity), "links")
     degree = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("links"))
     joined = classes.join(components(links).withColumnRenamed("node", "class"), "class", "left").join(degree, "class", "left")
     joined = joined.select("class", "key", "copies", F.coalesce("root", "class").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))

@@ -85,6 +85,17 @@ def test_families_near_the_threshold_stay_linked(spark):
     assert sorted((rank(r.doc_id), rank(r.class_id)) for r in got) == brute_force_classes(docs)
 
 
+def test_pairs_in_a_large_related_family_are_found(spark):
+    """Made-up texts that all share most of their words, in pairs that are similar enough."""
+    random, rows = np.random.default_rng(3), []
+    shared = [f"w{w}" for w in random.integers(0, 5000, 240)]
+    for pair in range(700):
+        own = [f"p{pair}x{i}" for i in range(60)]
+        rows += [(2 * pair + i, " ".join([*shared, *own[: 60 - 20 * i], *[f"q{pair}"] * i])) for i in range(2)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id) for r in got) == [(i, i - i % 2) for i in range(1400)]
+
+
 def test_similar_documents_equal_brute_force(docs):
     known = docs.where("doc_id is null or doc_id <> 5")
     got = similar_documents(known).collect()
