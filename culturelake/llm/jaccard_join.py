@@ -7,7 +7,7 @@ be similar, directly or through others, form a group.  Inside each group every p
 compared on its full n-gram sets.
 
 Large buckets and groups are cut into parts, and each two parts are compared as one tile.  A
-tile returns only enough links to connect its similar sets.
+tile returns only enough links to connect its similar sets, and counts instead of pairs.
 
 Documents with equal n-gram sets form a class from the start and are compared once.
 """
@@ -235,7 +235,7 @@ def candidate_links(classes: DataFrame, similarity: float, recall: float) -> Dat
 
 
 def full_sets(groups: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, ngram: int) -> DataFrame:
-    """The n-grams of each class that is in a group, with its group."""
+    """The n-grams of each class that is in a group, with its group and number of copies."""
     ends = groups.withColumnRenamed("node", "class").join(classes.select("class", "key"), "class")
     wanted = docs.select(key, text).join(ends, docs[key].eqNullSafe(ends["key"])).select("class", text)
 
@@ -247,28 +247,33 @@ def full_sets(groups: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.binary()) for i in (0, 1)], names=["class", "grams"])
 
     grams = wanted.mapInArrow(run, "class binary, grams binary").dropDuplicates(["class"])
-    return grams.join(groups.withColumnRenamed("node", "class"), "class")
+    return grams.join(groups.withColumnRenamed("node", "class"), "class").join(classes.select("class", "copies"), "class")
 
 
 def verified(sets: DataFrame, similarity: float) -> DataFrame:
-    """Links that connect all similar classes."""
+    """Links that connect all similar classes (``b`` set), and how many documents of other classes each is similar to (``b`` null)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile, one, two in each_tile(batches):
-            names = tile["class"].to_pylist()
+            names, copies = tile["class"].to_pylist(), tile["copies"].to_numpy()
             grams = [np.frombuffer(g, np.uint64) for g in tile["grams"].to_pylist()]
             size, both = np.array([len(g) for g in grams]), shared_ngrams(grams)
             linked = (both / (size[:, None] + size - both) >= similarity)[np.ix_(one, two)]
             if tile["low"][0] == tile["high"][0]:
                 np.fill_diagonal(linked, False)
-            rows = [(names[x], names[y]) for x, y in spanning_links(linked, one, two)]
+                counts = linked @ copies
+            else:
+                counts = np.zeros(len(names), np.int64)
+                counts[one], counts[two] = linked @ copies[two], copies[one] @ linked
+            rows = [(names[x], None, int(counts[x])) for x in np.flatnonzero(counts)]
+            rows += [(names[x], names[y], None) for x, y in spanning_links(linked, one, two)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.binary(), pa.int64()))], names=["a", "b", "links"])
 
     sizes = sets.groupBy("root").agg(F.count("*").alias("size"), F.sum(F.octet_length("grams")).alias("bytes"))
     parts = F.least("size", F.greatest(F.ceil(F.col("size") / PART_SETS), F.ceil(F.col("bytes") / PART_BYTES)))
     dealt = tiles(sets.join(sizes, "root"), "root", parts).drop("size", "bytes")
-    return dealt.mapInArrow(run, "a binary, b binary")
+    return dealt.mapInArrow(run, "a binary, b binary, links bigint")
 
 
 def similar_documents(
@@ -278,8 +283,8 @@ def similar_documents(
 
     ``class_id`` is the smallest key among the documents that are linked, directly or through
     others, by a Jaccard similarity of at least ``similarity`` between their sets of ``ngram``
-    lower-cased words.  ``n_links`` counts the other documents with the same set and the
-    verified links to other sets; groups are kept connected, not expanded into all pairs.
+    lower-cased words.  ``n_links`` counts all other documents that are that similar to the
+    document itself, those with the same set among them.
     A document of fewer words is one n-gram.  Null, empty and wordless texts are linked to
     nothing.  Repeated rows are copies of each other; null keys are kept.
     """
@@ -288,8 +293,9 @@ def similar_documents(
     classes = same.agg(F.min(F.struct("key", "minhashes", "paths")).alias("one"), F.count("*").alias("copies"))
     classes = materialize(classes.select("class", "one.*", "copies"), "classes")
     groups = materialize(components(candidate_links(classes, similarity, recall)), "groups")
-    links = materialize(verified(materialize(full_sets(groups, classes, docs, key, text, ngram), "sets"), similarity), "links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("links"))
+    compared = materialize(verified(materialize(full_sets(groups, classes, docs, key, text, ngram), "sets"), similarity), "links")
+    links = compared.where("b is not null")
+    degree = compared.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
     joined = classes.join(components(links).withColumnRenamed("node", "class"), "class", "left").join(degree, "class", "left")
     joined = joined.select("class", "key", "copies", F.coalesce("root", "class").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
     lowest = joined.groupBy("root").agg(F.min(F.struct("key")).alias("lowest"))

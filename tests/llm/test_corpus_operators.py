@@ -59,16 +59,18 @@ def test_substrings_equal_brute_force(docs):
 
 
 def brute_force_classes(docs):
-    """Ranked key and lowest ranked key of the linked group, per document."""
+    """Ranked key, lowest ranked key of the linked group and number of similar documents, per document."""
     rows = [(r.doc_id, re.findall(r"[a-z0-9]+", (r.text or "").lower())) for r in docs.collect()]
     sets = [(k, {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()) for k, w in rows]
-    group = list(range(len(sets)))
+    group, links = list(range(len(sets))), [0] * len(sets)
     for a, b in combinations(range(len(sets)), 2):
         x, y = sets[a][1], sets[b][1]
-        if x and y and len(x & y) >= 0.8 * len(x | y) and group[a] != group[b]:
-            group = [group[a] if g == group[b] else g for g in group]
+        if x and y and len(x & y) >= 0.8 * len(x | y):
+            links[a], links[b] = links[a] + 1, links[b] + 1
+            if group[a] != group[b]:
+                group = [group[a] if g == group[b] else g for g in group]
     lowest = {g: min(rank(sets[i][0]) for i in range(len(sets)) if group[i] == g) for g in group}
-    return sorted((rank(k), lowest[g]) for (k, _), g in zip(sets, group))
+    return sorted((rank(k), lowest[g], n) for (k, _), g, n in zip(sets, group, links))
 
 
 def test_families_near_the_threshold_stay_linked(spark):
@@ -82,7 +84,7 @@ def test_families_near_the_threshold_stay_linked(spark):
             rows.append((len(rows), " ".join(f"w{w}" for w in words)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = similar_documents(docs).collect()
-    assert sorted((rank(r.doc_id), rank(r.class_id)) for r in got) == brute_force_classes(docs)
+    assert sorted((rank(r.doc_id), rank(r.class_id), r.n_links) for r in got) == brute_force_classes(docs)
 
 
 def test_pairs_in_a_large_related_family_are_found(spark):
@@ -93,13 +95,13 @@ def test_pairs_in_a_large_related_family_are_found(spark):
         own = [f"p{pair}x{i}" for i in range(60)]
         rows += [(2 * pair + i, " ".join([*shared, *own[: 60 - 20 * i], *[f"q{pair}"] * i])) for i in range(2)]
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.class_id) for r in got) == [(i, i - i % 2) for i in range(1400)]
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in got) == [(i, i - i % 2, 1) for i in range(1400)]
 
 
 def test_similar_documents_equal_brute_force(docs):
     known = docs.where("doc_id is null or doc_id <> 5")
     got = similar_documents(known).collect()
-    assert sorted((rank(r.doc_id), rank(r.class_id)) for r in got) == brute_force_classes(known)
+    assert sorted((rank(r.doc_id), rank(r.class_id), r.n_links) for r in got) == brute_force_classes(known)
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns and kept.where("doc_id % 6 = 3").count() == 0
     assert similar_documents(docs.limit(0)).count() == 0
