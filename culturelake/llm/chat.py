@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Turns before the newest one that a rendered prefix holds at most, so that long conversations cost no more per turn.
+#: Turns rendered before the newest one at most, if the template is declared to render each turn on its own.
 HISTORY = 64
 
 Turn = tuple[str, str]
@@ -62,6 +62,7 @@ def format_conversations(
     turn: str = "turn",
     role: str = "role",
     text: str = "text",
+    independent: bool = False,
 ) -> DataFrame:
     """One row per turn, in order: the formatted text it adds and where its learned text lies.
 
@@ -70,6 +71,10 @@ def format_conversations(
     loss mask inside ``formatted`` (equal for roles not learned from).  Null texts and roles are
     empty.  Rows that share a turn number are ordered by role and text; null conversations and
     turns come first.  Raises :class:`RewrittenHistory` if the template isn't incremental.
+
+    Each turn is rendered with all turns before it, which costs the square of a conversation's
+    length.  ``independent`` declares that the template renders each turn without regard to the
+    others; then a few turns before it are enough.
     """
     values = turns.select(
         F.col(conversation).alias("conversation"),
@@ -97,7 +102,10 @@ def format_conversations(
                     begin = min(begin, added.rindex(escape(said)))
                     end = begin + len(escape(said))
                 rows.append((key, position, who, added, start, begin, end))
-                before, position, start = [*before, (who, said)][-HISTORY:], position + 1, start + len(added)
+                before.append((who, said))
+                if independent:
+                    del before[:-HISTORY]
+                position, start = position + 1, start + len(added)
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (batch.column("conversation").type, pa.int64(), pa.string(), pa.string(), *[pa.int64()] * 3))]
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, names=["conversation", "position", "role", "formatted", "start", "loss_start", "loss_end"])

@@ -153,6 +153,19 @@ def test_classifiers_learn_and_take_odd_rows(spark, odd, none, fit, score):
     assert score(none, model, out="score").count() == 0
 
 
+def test_long_conversations_are_rendered_whole(spark):
+    # Made-up turns of one long conversation.
+    turns = spark.createDataFrame([(1, i, "user", f"say {i}") for i in range(100)], "conv_id long, turn long, role string, text string")
+    numbered = lambda turns: "".join(f"{i}: {text}\n" for i, (_, text) in enumerate(turns))
+    formatted = chat.format_conversations(turns, numbered).orderBy("position").collect()
+    assert [r.formatted for r in formatted] == [f"{i}: say {i}\n" for i in range(100)]
+    shortened = lambda turns: "".join(text[: 3 if len(turns) - i > 70 else None] for i, (_, text) in enumerate(turns))
+    with pytest.raises(Exception, match="changes earlier turns"):
+        chat.format_conversations(turns, shortened).collect()
+    alone = chat.format_conversations(turns, independent=True)
+    assert alone.exceptAll(chat.format_conversations(turns)).count() == 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with the template's own marks.
     rows = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "<|im_start|>user\n\\n \\"), (1, 2, None, None), (2, 0, "assistant", ""), (None, None, "assistant", "x")]
