@@ -3,10 +3,13 @@
 The vocabulary of a ``tokenizers`` JSON file is loaded into ``tiktoken``, which gives the
 same ids several times faster.  Only plain byte-level BPE files without normalizer are
 accepted; special tokens inside a text are encoded as their ids, as ``tokenizers`` does.
+Texts that ``tiktoken`` can't split, such as those with a million spaces in a row, are left
+to ``tokenizers`` itself.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Callable
 
@@ -36,4 +39,17 @@ def load_encoder(tokenizer_json: bytes) -> Callable[[str], np.ndarray]:
     letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): rank for token, rank in model["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+
+    @functools.cache
+    def tokenizer():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(tokenizer_json.decode())
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:  # the split pattern ran out of stack
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode

@@ -54,7 +54,7 @@ def test_ids_equal_the_tokenizers_library(tokenizers_dir):
     tokenizer = Tokenizer.from_file(path)
     with open(path, "rb") as file:
         encode = encoding.load_encoder(file.read())
-    for text in filter(None, ODD_TEXTS):
+    for text in [*filter(None, ODD_TEXTS), "one" + " " * 1_200_000 + "two <|endoftext|>", "\n" * 1_200_000]:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
