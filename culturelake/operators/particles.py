@@ -58,6 +58,22 @@ def files_in_window(files: DataFrame, as_of: Column, days_back: int) -> DataFram
     return files.where(F.col("folder_time").between(lo, as_of))
 
 
+def folder_ids() -> dict[str, Column]:
+    """TPU and reactor named by a file's folder."""
+    return {
+        "tpu_id": regex_group_or(F.col("folder"), r"(\d+)\.", "unknown"),
+        "reactor_id": regex_group_or(F.col("folder"), r"\.(\d{2})", "unknown"),
+    }
+
+
+def files_sharing_partitions(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All ``files`` whose rows lie in the same bronze partitions as those of the ``chosen`` files."""
+    tags = {**folder_ids(), "processing_date": utc_date(F.col("folder_time"))}
+    keys = ["algae_type", *tags]
+    touched = chosen.withColumns(tags).select(*keys).distinct()
+    return files.withColumns(tags).join(touched, keys, "left_semi").select(*files.columns)
+
+
 def parse_particle_lines(lines: DataFrame) -> DataFrame:
     """Particle rows from (file_path, line_no, line, ...) rows.
 
@@ -89,8 +105,7 @@ def particle_rows(lines: DataFrame, files: DataFrame, date_of: str = "folder_tim
         "particle_id",
         "area",
         "algae_type",
-        regex_group_or(F.col("folder"), r"(\d+)\.", "unknown").alias("tpu_id"),
-        regex_group_or(F.col("folder"), r"\.(\d{2})", "unknown").alias("reactor_id"),
+        *[c.alias(name) for name, c in folder_ids().items()],
         utc_date(F.col(date_of)).alias("processing_date"),
     )
 

@@ -90,16 +90,23 @@ def ingest_particle_files(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Parse the particle files whose folder changed in the look-back window and
-    write them to bronze by algae type, year, month, day, TPU and reactor."""
+    write them to bronze by algae type, year, month, day, TPU and reactor.
+
+    Folders can share a partition.  Each partition that the window touches is written with all
+    its files, also those outside the window; only the window's rows are returned.
+    """
     root = _out(spark, out_dir, "bronze_particles")
-    files = particles.files_in_window(
-        particles.particle_files(read_table(spark, base_dir, LANDED_FILES)), utc_instant(as_of), days_back
+    files = particles.particle_files(read_table(spark, base_dir, LANDED_FILES))
+    window = particles.files_in_window(files, utc_instant(as_of), days_back)
+    rows = particles.particle_rows(
+        read_table(spark, base_dir, PARTICLE_LINES), particles.files_sharing_partitions(files, window)
     )
-    rows = particles.particle_rows(read_table(spark, base_dir, PARTICLE_LINES), files)
     keys = ["algae", "year", "month", "day", "tpu", "reactor"]
     writers.write_partitioned(particles.particle_partitions(rows), root, keys)
     schema = T.StructType([*rows.schema.fields, *[T.StructField(k, T.StringType()) for k in keys]])
-    return spark.read.schema(schema).parquet(root).select(*PARTICLE_COLUMNS)
+    asked = window.select("file_path", utc_date(F.col("folder_time")).alias("processing_date")).distinct()
+    back = spark.read.schema(schema).parquet(root)
+    return back.join(asked, ["file_path", "processing_date"], "left_semi").select(*PARTICLE_COLUMNS)
 
 
 def _snapshot(spark: SparkSession, root: str, written: DataFrame, run_date: str) -> DataFrame:

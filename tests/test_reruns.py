@@ -25,6 +25,20 @@ def test_backfill_returns_only_its_window(spark, small_dir, tmp_path):
     assert ingest.backfill_sensor_days(spark, small_dir, str(last + dt.timedelta(9)), 3, str(tmp_path)).count() == 0
 
 
+def test_a_later_window_keeps_rows_of_shared_partitions(spark, tmp_path):
+    # Made-up files of two folders that name no TPU or reactor, changed on one day.
+    paths = ["flowcam/pt/first/a.lst", "flowcam/pt/second/b.lst"]
+    files = [(path, 10, dt.datetime(2024, 5, 2, hour, tzinfo=dt.timezone.utc)) for path, hour in zip(paths, (8, 20))]
+    spark.createDataFrame(files, "path string, size_bytes long, modified_at timestamp").write.parquet(str(tmp_path / "in" / "landed_files.parquet"))
+    lines = [(path, 1, "2024-05-01T10:00:00 1 20.5") for path in paths]
+    spark.createDataFrame(lines, "file_path string, line_no int, line string").write.parquet(str(tmp_path / "in" / "particle_lines.parquet"))
+    out = str(tmp_path / "out")
+    run = lambda as_of: {r.file_path for r in ingest.ingest_particle_files(spark, str(tmp_path / "in"), as_of, 1, out).collect()}
+    assert run("2024-05-02 23:00:00") == set(paths)
+    assert run("2024-05-03 12:00:00") == {paths[1]}
+    assert {r.file_path for r in spark.read.parquet(out).collect()} == set(paths)
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_harvest_workbooks, ingest.ingest_growth_workbooks])
 def test_snapshots_return_one_run_date(spark, small_dir, tmp_path, job):
     first = job(spark, small_dir, "2024-09-01", str(tmp_path)).count()
