@@ -174,6 +174,11 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return masked.withColumn(text, F.col("_masked")).select(*docs.columns)
 
 
+def of_kinds(*kinds: str) -> Column:
+    """The row's spans of some kinds."""
+    return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
@@ -182,6 +187,5 @@ def listed(spans: Column) -> Column:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts of the plain kinds, a digest of their spans, and all spans."""
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")).drop("text")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS]
-    plain = F.filter("spans", lambda s: s.kind.isin(*PLAIN_KINDS))
-    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*PLAIN_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

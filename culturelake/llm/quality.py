@@ -10,13 +10,14 @@ probability by a logistic curve fitted on labelled texts that are in neither dic
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from culturelake.llm.text import append_columns
 
@@ -78,10 +79,9 @@ def chances(measures: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(measures @ weights, -30, 30)))
 
 
-def build_dictionary(texts: Sequence[bytes]) -> bytes:
-    """Dictionary content: pieces from as many texts as fit, each text giving an equal share."""
-    share = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t[len(t) // 3 :][:share] for t in texts)[:DICTIONARY_BYTES]
+def build_dictionary(parts: Sequence[bytes]) -> bytes:
+    """Dictionary content from parts of texts, as far as they fit."""
+    return b"\n".join(parts)[:DICTIONARY_BYTES]
 
 
 def fit_curve(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -98,23 +98,36 @@ def fit_curve(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
     """Build the model from at most ``rows`` labelled documents of each class, those of smallest hashed key.
 
-    At most 16,384 characters of a training text are used.  Without texts of both classes the
-    model knows only how frequent label 1 is.
+    Every other document of a class gives a part of its text to the dictionary, from its
+    middle.  The rest are measured whole, inside tasks, to fit the curve.  Without texts of
+    both classes the model knows only how frequent label 1 is.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
-    ordered = [known.where(F.col("_label") == kind).orderBy(F.xxhash64(key), key).limit(rows) for kind in (0, 1)]
-    share = known.agg(F.avg("_label")).first()[0]
-    chosen = docs.join(F.broadcast(ordered[0].unionByName(ordered[1])), key).orderBy(F.xxhash64(key), key)
-    texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in chosen.select("_label", F.substring(F.coalesce(text, F.lit("")), 1, 1 << 14).alias("text")).toLocalIterator():
-        texts[row._label].append(row.text.encode())
-    base = float(np.log((share or 0.5) + 1e-3) - np.log(1 - (share or 0.5) + 1e-3))
-    if min(map(len, texts.values())) < 2:
+    counts = {0: 0, 1: 0} | {row._label: row["count"] for row in known.groupBy("_label").count().collect()}
+    share = counts[1] / sum(counts.values()) if any(counts.values()) else 0.5
+    base = float(np.log(share + 1e-3) - np.log(1 - share + 1e-3))
+    order = [F.xxhash64(key), F.col(key)]
+    sample = reduce(DataFrame.unionByName, [known.where(F.col("_label") == kind).orderBy(*order).limit(rows) for kind in (0, 1)])
+    place = F.row_number().over(Window.partitionBy("_label").orderBy(*order))  # over the sample only
+    texts = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(sample.withColumn("_half", place % 2)), key)
+    sizes = {kind: max(64, 2 * DICTIONARY_BYTES // max(1, min(rows, counts[kind]))) for kind in (0, 1)}
+    size = F.when(F.col("_label") == 1, sizes[1]).otherwise(sizes[0])
+    part = F.encode(F.substring("text", F.floor(F.char_length("text") / 3).cast("int") + 1, size), "UTF-8")
+    content: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in texts.where("_half = 1").orderBy(*order, "text").select("_label", part.alias("part")).collect():
+        content[row._label].append(bytes(row.part)[: sizes[row._label]])
+    bad, good = (build_dictionary(content[kind]) for kind in (0, 1))
+
+    def start() -> Callable[[list[bytes]], list[pa.Array]]:
+        return lambda texts: [pa.array(list(measure(texts, good, bad)), pa.list_(pa.float64()))]
+
+    measured = append_columns(texts.where("_half = 0"), "text", [StructField("_measures", ArrayType(DoubleType()))], start)
+    rest = measured.orderBy(*order, "_measures").select("_label", "_measures").collect() if good and bad else []
+    marks = np.array([row._label for row in rest], float)
+    if len(set(marks)) < 2:
         return QualityModel(b"", b"", np.array([0.0, 0.0, base]))
-    bad, good = (build_dictionary(texts[kind][::2]) for kind in (0, 1))
-    rest = {kind: texts[kind][1::2] for kind in (0, 1)}
-    weights = fit_curve(measure(rest[0] + rest[1], good, bad), np.repeat([0.0, 1.0], [len(rest[0]), len(rest[1])]))
-    weights[-1] += base - np.log(len(rest[1]) / len(rest[0]))  # from the classes' share in the sample to their share in all labels
+    weights = fit_curve(np.array([row._measures for row in rest]), marks)
+    weights[-1] += base - np.log(marks.sum() / (1 - marks).sum())  # from the classes' share in the sample to their share in all labels
     return QualityModel(good, bad, weights)
 
 

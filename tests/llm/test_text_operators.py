@@ -153,6 +153,18 @@ def test_classifiers_learn_and_take_odd_rows(spark, odd, none, fit, score):
     assert score(none, model, out="score").count() == 0
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    """Made-up long texts that differ only after their first 20,000 characters."""
+    random = np.random.default_rng(8)
+    prose = lambda words, n: " ".join(random.choice(words, n))
+    common, marks = [f"c{i}" for i in range(300)], ([f"b{i}" for i in range(300)], [f"g{i}" for i in range(300)])
+    rows = [(i, prose(common, 5000) + " " + prose(marks[i % 2], 9000)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality.fit_quality(docs, docs.where("doc_id < 40").selectExpr("doc_id", "doc_id % 2 AS quality"))
+    found = quality.score_quality(docs.where("doc_id >= 40"), model).collect()
+    assert all((r.quality >= 0.5) == bool(r.doc_id % 2) for r in found)
+
+
 def test_long_conversations_are_rendered_whole(spark):
     # Made-up turns of one long conversation.
     turns = spark.createDataFrame([(1, i, "user", f"say {i}") for i in range(100)], "conv_id long, turn long, role string, text string")
