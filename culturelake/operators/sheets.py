@@ -302,7 +302,7 @@ def growth_records(sheet_rows: DataFrame, run_date: Column) -> DataFrame:
 def missing_required_columns(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Harvest workbooks whose first-sheet headers lack tpu or reactor (a warning)."""
     headers = harvest_rows(sheet_rows, landed_files).where(F.col("row_no") == 1).select(
-        "path", F.transform("cells", lambda h: strip_text(h)).alias("_h")
+        "path", F.transform("cells", lambda h: F.coalesce(strip_text(h), F.lit(""))).alias("_h")
     )
     has_tpu = F.exists("_h", lambda h: F.upper(h) == F.lit("TPU"))
     has_reactor = F.exists("_h", lambda h: h == F.lit("ראקטור"))

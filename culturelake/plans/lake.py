@@ -84,23 +84,40 @@ def load_frame_to_table(
     return spark.table(name)
 
 
+def _dates_losing_reactors(silver: DataFrame, stored: str) -> list:
+    """Dates in ``silver`` that are stored with reactors it no longer has."""
+    spark, keys = silver.sparkSession, ["date", "tpu_id", "reactor_id"]
+    if not writers.path_exists(spark, stored):
+        return []
+    now = silver.select(*keys).distinct()
+    before = spark.read.schema(SILVER_SCHEMA).parquet(stored).select(*keys).distinct()
+    rewritten = before.join(now.select("date").distinct(), "date", "left_semi")
+    return [r.date for r in rewritten.join(now, keys, "left_anti").select("date").distinct().collect()]
+
+
 def write_medallion_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write readings to bronze (gzip CSV by date, TPU, reactor), silver (Snappy
     Parquet by date and 2-digit padded ids) and gold (the TPU daily summary by
-    date); return the silver layer read back."""
+    date); return the silver layer read back.
+
+    A date that is written again is replaced whole: a reading corrected to another
+    reactor leaves nothing under the old one.  Other dates stay.
+    """
     root = _out(spark, out_dir, "lake")
     raw = read_table(spark, base_dir, DENSITY_READINGS).where(
         F.col("date").isNotNull() & F.col("tpu").isNotNull() & F.col("reactor").isNotNull()
     )
-    writers.write_partitioned(
-        raw, f"{root}/bronze/flowcam", ["date", "tpu", "reactor"], fmt="csv",
-        options={**writers.CSV_OPTIONS, "compression": "gzip"},
-    )
     silver = raw.withColumns(
         {"tpu_id": F.format_string("%02d", "tpu"), "reactor_id": F.format_string("%02d", "reactor")}
     ).drop("tpu", "reactor")
+    # Silver is written after bronze, so that a stopped run finds the same dates again.
+    whole = _dates_losing_reactors(silver, f"{root}/silver/flowcam")
+    writers.write_partitioned(
+        raw, f"{root}/bronze/flowcam", ["date", "tpu", "reactor"], fmt="csv",
+        options={**writers.CSV_OPTIONS, "compression": "gzip"}, whole=whole,
+    )
     writers.write_partitioned(
-        silver, f"{root}/silver/flowcam", ["date", "tpu_id", "reactor_id"], options={"compression": "snappy"}
+        silver, f"{root}/silver/flowcam", ["date", "tpu_id", "reactor_id"], options={"compression": "snappy"}, whole=whole
     )
     gold = density.tpu_daily_density(density.fact_density_daily(raw)).withColumnRenamed("measurement_date", "date")
     writers.write_partitioned(gold, f"{root}/gold/tpu_daily_density", ["date"])

@@ -1,13 +1,11 @@
 """Lake and warehouse writers.
 
-Every partitioned write uses one shape: rows are hash-partitioned on the
-partition keys plus a salt, then written with ``partitionBy`` in overwrite mode
-and ``partitionOverwriteMode=dynamic``, so a rerun replaces exactly the
-partitions it touches and leaves the others alone.  The salt comes from a
-small pre-count of rows per partition value: a value with more than
-``rows_per_file`` rows is spread over several tasks and files, every other
-value stays in one file.  A hot day or reactor therefore never becomes one
-straggling task, and small partitions do not multiply into many tiny files.
+Every partitioned write uses one shape: rows are rebalanced on the partition keys in
+one shuffle, then written with ``partitionBy`` in overwrite mode and
+``partitionOverwriteMode=dynamic``, so a rerun replaces exactly the partitions it
+touches and leaves the others alone.  Adaptive execution sizes the tasks from the
+shuffled bytes: a hot day or reactor is split over several tasks and files, and small
+partitions share a task but stay one file each.  The input is computed once.
 Each write carries the full contents of the partitions it touches.
 """
 
@@ -35,25 +33,18 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00"}
 
 TABLE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
-# Rows per output file before a partition value is spread over more tasks.
-ROWS_PER_FILE = 4_000_000
 
 
-def spread_by_keys(df: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` plus a per-value salt sized from row counts."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = counts.select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("int").alias("_files"),
-    )
-    cond = [df[k].eqNullSafe(sizes[f"_key{i}"]) for i, k in enumerate(keys)]
-    hashable = [df[f.name] for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salted = df.join(sizes, on=cond, how="left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*hashable), F.col("_files"))
-    )
-    spread = salted.repartition(n, *[df[k] for k in keys], F.col("_salt"))
-    return spread.drop("_salt", "_files", *[f"_key{i}" for i in range(len(keys))])
+def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, large keys in several tasks of
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``."""
+    return df.hint("rebalance", *keys)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that ``path`` names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
 def write_partitioned(
@@ -62,19 +53,22 @@ def write_partitioned(
     keys: Sequence[str],
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    whole: Sequence[object] = (),
 ) -> None:
-    """Write ``df`` under ``path`` partitioned by ``keys``, replacing only touched partitions."""
-    balanced = spread_by_keys(df, keys, rows_per_file) if keys else df
-    writer = (
-        balanced.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**(options or {}))
-        .format(fmt)
-    )
-    if keys:
-        writer = writer.partitionBy(*keys)
-    writer.save(path)
+    """Write ``df`` under ``path`` partitioned by ``keys``, replacing only touched partitions.
+
+    ``whole`` lists values of the first key whose folder is replaced entirely, with
+    partitions below it that ``df`` no longer has.  Each takes a job of its own.
+    """
+
+    def save(rows: DataFrame, folder: str, by: Sequence[str], mode: str) -> None:
+        writer = spread_by_keys(rows, by).write if by else rows.write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", mode).options(**(options or {})).format(fmt)
+        (writer.partitionBy(*by) if by else writer).save(folder)
+
+    for value in whole:
+        save(df.where(F.col(keys[0]) == F.lit(value)).drop(keys[0]), f"{path}/{keys[0]}={value}", keys[1:], "static")
+    save(df.where(F.coalesce(~F.col(keys[0]).isin(*whole), F.lit(True))) if whole else df, path, keys, "dynamic")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", options: dict[str, str] | None = None) -> None:

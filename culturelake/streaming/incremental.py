@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from culturelake.functions.calendar import utc_date
 from culturelake.operators import particles
+from culturelake.sinks.writers import path_exists
 
 PARTICLE_LINE_SCHEMA = T.StructType(
     [
@@ -92,39 +93,38 @@ def ingest_particles(
 ) -> StreamingQuery:
     """Add parsed particle rows to a bronze sink, by arrival and processing date.
 
-    Qualification and lineage come from the file listing; pass a function to have it read
-    anew for every micro-batch.  Lines whose file isn't listed yet wait beside the
-    checkpoint and are tried again at the start and end of every run.  Each micro-batch,
-    and the late lines together, replace a folder of their own, so a repeated step never
-    doubles a row.  The processing date is the UTC date of each file's modification time.
+    Qualification and lineage come from the file listing, which may only grow; pass a
+    function to have it read anew for every micro-batch.  Lines whose file isn't listed yet
+    are queued beside the checkpoint.  The stream reads that queue too, so they come again
+    in the next micro-batch (or the next run) until their file is listed.  Which files wait
+    is settled once per micro-batch, and each micro-batch writes a folder of its own: a
+    repeated one writes the same rows again.  The processing date is the UTC date of each
+    file's modification time.
     """
-    waiting = f"{checkpoint_dir.rstrip('/')}_waiting"
+    beside = checkpoint_dir.rstrip("/")
+    queue, decisions = f"{beside}_queue", f"{beside}_decisions"
 
-    def listing() -> DataFrame:
-        return landed_files() if callable(landed_files) else landed_files
-
-    def put(lines: DataFrame, arrival: str) -> None:
-        rows = particles.particle_rows(lines, particles.particle_files(listing()), date_of="file_time")
+    def take(lines: DataFrame, batch: int) -> None:
+        listing = landed_files() if callable(landed_files) else landed_files
+        decision = f"{decisions}/batch_{batch}"
+        if not path_exists(spark, f"{decision}/_SUCCESS"):
+            unlisted = lines.select("file_path").distinct().join(listing.select(F.col("path").alias("file_path")), "file_path", "left_anti")
+            unlisted.write.mode("overwrite").parquet(decision)
+        waiting = spark.read.schema("file_path string").parquet(decision)
+        if not waiting.isEmpty():
+            lines.join(waiting, "file_path", "left_semi").write.mode("overwrite").parquet(f"{queue}/batch_{batch}")
+        ready = lines.join(waiting, "file_path", "left_anti")
+        rows = particles.particle_rows(ready, particles.particle_files(listing), date_of="file_time")
         rows.write.mode("overwrite").partitionBy("processing_date").option("partitionOverwriteMode", "static").parquet(
-            f"{sink_dir}/arrival={arrival}"
+            f"{sink_dir}/arrival=batch_{batch}"
         )
 
-    def take(lines: DataFrame, batch: int) -> None:
-        unlisted = lines.join(listing().select(F.col("path").alias("file_path")), "file_path", "left_anti")
-        unlisted.write.mode("overwrite").parquet(f"{waiting}/batch={batch}")
-        late = spark.read.schema(PARTICLE_LINE_SCHEMA).parquet(f"{waiting}/batch={batch}").select("file_path").distinct()
-        put(lines.join(late, "file_path", "left_anti"), f"batch_{batch}")
-
-    def retry() -> None:
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(waiting)
-        if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop):
-            put(spark.read.schema(PARTICLE_LINE_SCHEMA).parquet(waiting), "late")
-
-    retry()
-    lines = _files(spark.readStream.schema(PARTICLE_LINE_SCHEMA), max_files_per_trigger).parquet(landing_dir)
+    if not path_exists(spark, queue):
+        spark.createDataFrame([], PARTICLE_LINE_SCHEMA).write.parquet(f"{queue}/start")
+    source = lambda path: _files(spark.readStream.schema(PARTICLE_LINE_SCHEMA), max_files_per_trigger).option("recursiveFileLookup", "true").parquet(path)
+    lines = source(landing_dir).unionByName(source(queue))
     writer = lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_dir)
     query = (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
     if not processing_time:
         query.awaitTermination()
-        retry()
     return query

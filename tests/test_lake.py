@@ -19,11 +19,23 @@ def test_rerun_replaces_only_touched_partitions(spark):
 
 
 def test_hot_partition_value_spreads_over_tasks(spark):
-    df = spark.range(0, 2000).select(F.when(F.col("id") < 1500, "hot").otherwise(F.col("id").cast("string")).alias("k"), "id")
-    spread = writers.spread_by_keys(df, ["k"], rows_per_file=300)
-    tasks = spread.where(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
-    assert tasks > 1
-    assert spread.count() == 2000
+    df = spark.range(200_000).select(F.when(F.col("id") % 3 > 0, "hot").otherwise((F.col("id") % 40).cast("string")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    path, size = fresh_dir(spark, "hot"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        writers.write_partitioned(df, path, ["k"])
+    finally:
+        spark.conf.set(size, before)
+    files = spark.read.parquet(path).select("k", F.input_file_name().alias("file")).distinct().groupBy("k").count().collect()
+    files = {r.k: r["count"] for r in files}
+    assert files["hot"] > 2 and len(files) == 41 and spark.read.parquet(path).count() == 200_000
+
+
+def test_partitioned_writes_shuffle_once(spark):
+    df = spark.range(100).select((F.col("id") % 7).alias("k"), "id")
+    plan = writers.spread_by_keys(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):

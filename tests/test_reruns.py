@@ -1,10 +1,12 @@
 """Jobs run again into the same folder replace what they wrote and return only their own run."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from culturelake.operators import sheets
 from culturelake.plans import ingest, lake
 from culturelake.sinks import tables, writers
 from culturelake.streaming import incremental
@@ -39,6 +41,18 @@ def test_a_later_window_keeps_rows_of_shared_partitions(spark, tmp_path):
     assert {r.file_path for r in spark.read.parquet(out).collect()} == set(paths)
 
 
+def test_a_corrected_reactor_is_stored_once(spark, tmp_path):
+    made = dt.datetime(2024, 5, 1, 8)
+    row = lambda id, day, reactor: (id, "b.csv", made, dt.date(2024, 5, day), 1, reactor, 0.5, made)
+    tables = {"first": [row(1, 1, 7), row(2, 1, 9), row(3, 2, 7)], "second": [row(1, 1, 8), row(2, 1, 9)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, lake.DENSITY_SCHEMA).write.parquet(str(tmp_path / name / f"{DENSITY_READINGS}.parquet"))
+        got = lake.write_medallion_layer(spark, str(tmp_path / name), str(tmp_path / "lake"))
+    assert sorted((r.reading_id, r.date.day, r.reactor_id) for r in got.collect()) == [(1, 1, "08"), (2, 1, "09"), (3, 2, "07")]
+    bronze = spark.read.option("header", "true").csv(str(tmp_path / "lake" / "bronze" / "flowcam"))
+    assert sorted((r.reading_id, r.reactor) for r in bronze.collect()) == [("1", 8), ("2", 9), ("3", 7)]
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_harvest_workbooks, ingest.ingest_growth_workbooks])
 def test_snapshots_return_one_run_date(spark, small_dir, tmp_path, job):
     first = job(spark, small_dir, "2024-09-01", str(tmp_path)).count()
@@ -87,3 +101,45 @@ def test_a_file_listed_late_lands_once(spark, tmp_path):
         run(files)
         counts.append(spark.read.schema("line_no int").option("recursiveFileLookup", "true").parquet(str(tmp_path / "sink")).count())
     assert counts == [0, 1, 1]
+
+
+def test_a_repeated_batch_keeps_its_decision(spark, tmp_path):
+    """A batch that stopped before its commit is repeated after its file was listed."""
+    listing = spark.createDataFrame([("flowcam/pt/3.07/a.lst", 10, dt.datetime(2024, 5, 2))], "path string, size_bytes long, modified_at timestamp")
+    line = spark.createDataFrame([("flowcam/pt/3.07/a.lst", 1, "2024-05-01T10:00:00 1 20.5")], incremental.PARTICLE_LINE_SCHEMA)
+    line.write.parquet(str(tmp_path / "landing"))
+    run = lambda files: incremental.ingest_particles(spark, str(tmp_path / "landing"), files, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    run(listing.limit(0))
+    for log in (tmp_path / "checkpoint" / "commits").iterdir():
+        log.unlink()  # as if the run had stopped before it could commit
+    for _ in range(3):
+        run(listing)
+        assert spark.read.schema("line_no int").option("recursiveFileLookup", "true").parquet(str(tmp_path / "sink")).count() <= 1
+    assert spark.read.schema("line_no int").option("recursiveFileLookup", "true").parquet(str(tmp_path / "sink")).count() == 1
+
+
+def test_a_continuous_job_delivers_late_files(spark, tmp_path):
+    path, listed = "flowcam/pt/3.07/a.lst", []
+    columns = "path string, size_bytes long, modified_at timestamp"
+    spark.createDataFrame([(path, 1, "2024-05-01T10:00:00 1 20.5")], incremental.PARTICLE_LINE_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    sink = lambda: spark.read.schema("line_no int").option("recursiveFileLookup", "true").parquet(str(tmp_path / "sink")).count()
+    query = incremental.ingest_particles(
+        spark, str(tmp_path / "landing"), lambda: spark.createDataFrame(listed, columns), str(tmp_path / "sink"), str(tmp_path / "checkpoint"), "1 second"
+    )
+    try:
+        deadline = time.monotonic() + 90
+        while time.monotonic() < deadline and not (tmp_path / "sink" / "arrival=batch_0" / "_SUCCESS").exists():
+            time.sleep(0.5)
+        assert sink() == 0
+        listed.append((path, 10, dt.datetime(2024, 5, 2)))
+        while time.monotonic() < deadline and sink() == 0:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert sink() == 1
+
+
+def test_an_empty_header_cell_hides_no_missing_column(spark):
+    files = spark.createDataFrame([("drive/harvest_room/a.xlsx", 10, dt.datetime(2024, 5, 2))], "path string, size_bytes long, modified_at timestamp")
+    rows = spark.createDataFrame([("drive/harvest_room/a.xlsx", "Sheet1", 1, 1, ["TPU", None, "x"])], "path string, sheet string, sheet_index int, row_no int, cells array<string>")
+    assert [r.missing for r in sheets.missing_required_columns(rows, files).collect()] == [["reactor"]]
