@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culturelake.functions.values import utc_instant
-from culturelake.operators import analytics, density, dims, forecast, kpis, sensors, sheets, status
-from culturelake.plans import warehouse
+from culturelake.operators import analytics, comparisons, cycles, density, dims, features, forecast, kpis
+from culturelake.operators import particle_sizes, particles, sensors, sheets, status
+from culturelake.plans import summaries, warehouse
 from culturelake.quality import alerts, checks
 from culturelake.session import fresh_dir
 from culturelake.sinks import tables
@@ -21,6 +22,7 @@ from culturelake.sources import files, sql
 from culturelake.tables import (
     DENSITY_READINGS,
     LANDED_FILES,
+    PARTICLE_LINES,
     SENSOR_WIDE,
     SHEET_ROWS,
     WEATHER_PAYLOADS,
@@ -248,6 +250,30 @@ def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) ->
     return spark.table(table)
 
 
+def growth_cycles(spark: SparkSession, base_dir: str, drop_pct: float = 25) -> DataFrame:
+    """Each reactor's growth cycles between harvests: length, peak density and growth rate."""
+    return cycles.growth_cycles(features.daily_densities(read_table(spark, base_dir, DENSITY_READINGS)), drop_pct)
+
+
+def growth_drivers(spark: SparkSession, base_dir: str, drop_pct: float = 25) -> DataFrame:
+    """How strongly each process, weather and growth-log factor goes with growth to the next day."""
+    return cycles.growth_drivers(summaries.build_feature_table(spark, base_dir), features.FACTORS, drop_pct)
+
+
+def particle_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily particle counts and exact area percentiles per algae type and reactor, over all export files."""
+    files = particles.particle_files(read_table(spark, base_dir, LANDED_FILES))
+    return particle_sizes.size_distribution(particles.particle_rows(read_table(spark, base_dir, PARTICLE_LINES), files))
+
+
+def compare_periods(spark: SparkSession, base_dir: str, as_of: str | None = None, n: int = 30) -> DataFrame:
+    """Each TPU's density and harvest in the ``n`` days up to ``as_of`` (default: the newest day
+    with a density) against the ``n`` days before, and its rank among the TPUs."""
+    daily = features.daily_densities(read_table(spark, base_dir, DENSITY_READINGS))
+    end = as_of or daily.agg(F.max("measurement_date")).first()[0]
+    return comparisons.compare_periods(daily, warehouse.fact_harvest(spark, base_dir), F.lit(end).cast("date"), n)
+
+
 def _clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return density.clean_density(read_table(spark, base_dir, DENSITY_READINGS))
 

@@ -71,6 +71,16 @@ def write_partitioned(
     save(df.where(F.coalesce(~F.col(keys[0]).isin(*whole), F.lit(True))) if whole else df, path, keys, "dynamic")
 
 
+def replace_dataset(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Make the dataset under ``path`` exactly ``df``, partitioned by ``keys``, and read it back.
+
+    Partitions that ``df`` no longer has go too.
+    """
+    spread_by_keys(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
+    schema = T.StructType([f for f in df.schema.fields if f.name not in keys] + [df.schema[k] for k in keys])
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", options: dict[str, str] | None = None) -> None:
     """CSV files with one header line and no row index column."""
     df.write.mode(mode).options(**CSV_OPTIONS).options(**(options or {})).csv(path)
