@@ -48,14 +48,18 @@ def percentiles_by_rank(counted: DataFrame, keys: Sequence[str], value: str, cou
     return values.select(*keys, *[c.alias(name) for name, c in between.items()])
 
 
-def size_distribution(rows: DataFrame) -> DataFrame:
-    """Per algae type, TPU, reactor and measured date of parsed particle rows: count, mean area,
-    percentiles of the area and mean diameter of a circle of that area.
+def count_areas(rows: DataFrame) -> DataFrame:
+    """How often each area occurs per algae type, TPU, reactor and measured date of parsed particle rows."""
+    return rows.withColumn("measured_date", measured_date(F.col("timestamp"))).groupBy(*GROUP, "area").agg(F.count(F.lit(1)).alias("_n"))
 
-    Rows without a valid date or with area 0 are left out.
+
+def size_distribution(counted: DataFrame) -> DataFrame:
+    """From ``count_areas``: particle count, mean area, percentiles of the area and mean
+    diameter of a circle of that area.
+
+    Particles without a valid date or with area 0 are left out.
     """
-    dated = rows.withColumn("measured_date", measured_date(F.col("timestamp"))).where("measured_date IS NOT NULL AND area > 0")
-    counted = dated.groupBy(*GROUP, "area").agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.where("measured_date IS NOT NULL AND area > 0")
     mean = lambda c: F.sum(c * F.col("_n")) / F.sum("_n")
     sizes = counted.groupBy(*GROUP).agg(
         F.sum("_n").alias("particle_count"), mean(F.col("area")).alias("mean_area"), mean(2 * F.sqrt(F.col("area") / F.pi())).alias("mean_diameter")

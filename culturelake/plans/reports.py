@@ -250,9 +250,20 @@ def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) ->
     return spark.table(table)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder, so that what reads it several times doesn't go back to the raw feeds."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _daily_densities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stored(features.daily_densities(read_table(spark, base_dir, DENSITY_READINGS)), "daily_densities")
+
+
 def growth_cycles(spark: SparkSession, base_dir: str, drop_pct: float = 25) -> DataFrame:
     """Each reactor's growth cycles between harvests: length, peak density and growth rate."""
-    return cycles.growth_cycles(features.daily_densities(read_table(spark, base_dir, DENSITY_READINGS)), drop_pct)
+    return cycles.growth_cycles(_daily_densities(spark, base_dir), drop_pct)
 
 
 def growth_drivers(spark: SparkSession, base_dir: str, drop_pct: float = 25) -> DataFrame:
@@ -263,13 +274,14 @@ def growth_drivers(spark: SparkSession, base_dir: str, drop_pct: float = 25) ->
 def particle_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily particle counts and exact area percentiles per algae type and reactor, over all export files."""
     files = particles.particle_files(read_table(spark, base_dir, LANDED_FILES))
-    return particle_sizes.size_distribution(particles.particle_rows(read_table(spark, base_dir, PARTICLE_LINES), files))
+    rows = particles.particle_rows(read_table(spark, base_dir, PARTICLE_LINES), files)
+    return particle_sizes.size_distribution(_stored(particle_sizes.count_areas(rows), "particle_areas"))
 
 
 def compare_periods(spark: SparkSession, base_dir: str, as_of: str | None = None, n: int = 30) -> DataFrame:
     """Each TPU's density and harvest in the ``n`` days up to ``as_of`` (default: the newest day
     with a density) against the ``n`` days before, and its rank among the TPUs."""
-    daily = features.daily_densities(read_table(spark, base_dir, DENSITY_READINGS))
+    daily = _daily_densities(spark, base_dir)
     end = as_of or daily.agg(F.max("measurement_date")).first()[0]
     return comparisons.compare_periods(daily, warehouse.fact_harvest(spark, base_dir), F.lit(end).cast("date"), n)
 
@@ -289,9 +301,7 @@ def predict_density(spark: SparkSession, base_dir: str, cutoff: str = "2024-08-0
         warehouse.fact_weather_daily(spark, base_dir),
         warehouse.fact_growth(spark, base_dir),
     )
-    path = fresh_dir(spark, "density_features")
-    features.write.parquet(path)
-    return forecast.predict_density(spark.read.parquet(path), F.lit(cutoff).cast("date"))
+    return forecast.predict_density(_stored(features, "density_features"), F.lit(cutoff).cast("date"))
 
 
 def predict_harvest_time(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 14) -> DataFrame:

@@ -11,7 +11,8 @@ Each write carries the full contents of the partitions it touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,19 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
+@contextmanager
+def several_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution keep tasks of 64 KB while a partitioned dataset is written: with
+    little data in many partitions, creating the files takes far longer than filling them."""
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the file system that ``path`` names."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -66,9 +80,10 @@ def write_partitioned(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", mode).options(**(options or {})).format(fmt)
         (writer.partitionBy(*by) if by else writer).save(folder)
 
-    for value in whole:
-        save(df.where(F.col(keys[0]) == F.lit(value)).drop(keys[0]), f"{path}/{keys[0]}={value}", keys[1:], "static")
-    save(df.where(F.coalesce(~F.col(keys[0]).isin(*whole), F.lit(True))) if whole else df, path, keys, "dynamic")
+    with several_tasks(df.sparkSession):
+        for value in whole:
+            save(df.where(F.col(keys[0]) == F.lit(value)).drop(keys[0]), f"{path}/{keys[0]}={value}", keys[1:], "static")
+        save(df.where(F.coalesce(~F.col(keys[0]).isin(*whole), F.lit(True))) if whole else df, path, keys, "dynamic")
 
 
 def replace_dataset(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -76,7 +91,8 @@ def replace_dataset(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 
     Partitions that ``df`` no longer has go too.
     """
-    spread_by_keys(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
+    with several_tasks(df.sparkSession):
+        spread_by_keys(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
     schema = T.StructType([f for f in df.schema.fields if f.name not in keys] + [df.schema[k] for k in keys])
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
