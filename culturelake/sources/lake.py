@@ -5,12 +5,11 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from culturelake.operators.density import REQUIRED_COLUMNS
-from culturelake.sinks.writers import CSV_OPTIONS
 
 
 def read_lake_range(
@@ -27,42 +26,61 @@ def read_lake_range(
     return spark.read.schema(schema).parquet(path).where((c >= lo) & (c < hi))
 
 
+# A field of a CSV line that starts with a comma: quoted text, in which two quotes stand for one, or text up to the next comma.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as text; an empty field is NULL."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    unquoted = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.when(f.startswith('"'), unquoted(f)).when(f != "", f))
+
+
+def bind_fields(lines: DataFrame, columns: Sequence[str], line: str = "line", header: str = "header") -> DataFrame:
+    """Text columns of CSV lines, each found by its name in the header that goes with the line.
+
+    A column that the line's header lacks is NULL.  A quoted field may hold commas and quotes, but no line break.
+    """
+    split = lines.select(csv_fields(F.col(line)).alias("_fields"), csv_fields(F.col(header)).alias("_names"))
+    position = lambda name: F.nullif(F.array_position("_names", F.lit(name)).cast("int"), F.lit(0))
+    return split.select(*[F.try_element_at("_fields", position(name)).alias(name) for name in columns])
+
+
 def read_text_csv(
     spark: SparkSession, paths: Sequence[str] | str, required: Sequence[str] = REQUIRED_COLUMNS, recursive: bool = True
 ) -> DataFrame:
     """Read CSV batches with headers into text columns, binding columns by header name.
 
-    Files may list their columns in different orders or carry extra columns;
-    each distinct header layout is read on its own and the layouts are
-    unioned by name.  Every value is the field's text; an empty field is NULL.
-    Header lines come from a distributed scan of each file's first block; only
-    the distinct header layouts and their file names reach Spark's driver, as the
-    file listing already does.  Raises when a required column is absent.
+    Files may list their columns in different orders or carry extra columns.  Every value is
+    the field's text; an empty field is NULL.  Files are read as lines, so large ones are split
+    over tasks; each line gets its file's header by a join, or directly if all files share one.
+    Only the distinct headers reach Spark's driver.  Raises when a required column is absent.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    first_lines = (
-        spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .text(list(paths))
-        .select(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "[+]", "%2B")).alias("file"), F.col("_metadata.file_block_start").alias("start"),
-                "value", F.monotonically_increasing_id().alias("_pos"))
-        .where(F.col("start") == 0)
-        .groupBy("file")
-        .agg(F.min_by("value", "_pos").alias("header"))
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    lines = reader.text([paths] if isinstance(paths, str) else list(paths)).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"), (F.col("_metadata.file_block_start") == 0).alias("first_block"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    layouts = first_lines.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    frames = []
-    for row in layouts:
-        columns = next(csv.reader([row["header"]]))
-        missing = [c for c in required if c not in columns]
-        if missing:
-            raise ValueError(f"Missing required columns: {missing} in {row['files'][:3]}")
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        frames.append(
-            spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
-            .csv(list(row["files"]))
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    headers = lines.where("first_block").groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    layouts = [row.header for row in headers.select("header").distinct().collect()]
+    names = [next(csv.reader([layout])) for layout in layouts]
+    for columns in names:
+        if missing := [c for c in required if c not in columns]:
+            raise ValueError(f"Missing required columns: {missing} in a batch with the columns {columns}")
+    headed = lines.withColumn("header", F.lit(layouts[0])) if len(layouts) == 1 else lines.join(headers, "file")
+    data = headed.where("line <> '' AND NOT (first_block AND line = header)")
+    return bind_fields(data, list(dict.fromkeys(c for columns in names for c in columns)))
+
+
+def stream_text_csv(spark: SparkSession, path: str, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed CSV batches as a stream of text columns bound by header name, as :func:`read_text_csv` reads them.
+
+    A batch file is taken as a whole by one task, which finds the header in it.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(path, wholetext=True).select(F.split("value", "\r?\n").alias("lines"))
+    lines = files.select(F.element_at("lines", 1).alias("header"), F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
+    return bind_fields(lines.where("line <> ''"), columns)

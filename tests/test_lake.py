@@ -87,6 +87,23 @@ def test_read_text_csv_binds_by_header_name(spark, tmp_path):
                    ("2024-03-03", "2", "7", "1.25", "op1")]
 
 
+def test_large_csv_files_are_split(spark, tmp_path):
+    size = "spark.sql.files.maxPartitionBytes"
+    for name, header in (("a", "date,tpu,reactor,algae_density"), ("b", "reactor,date,algae_density,tpu")):
+        (tmp_path / f"{name}.csv").write_text(header + "\n" + "".join(f'{i},"{i}, ""x""",,{i}\r\n' for i in range(5000)))
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        df = read_text_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 2 and df.count() == 10_000
+        assert df.where("date = tpu").count() == 0
+        assert {(r.date, r.tpu, r.reactor, r.algae_density) for r in df.where("algae_density = '7' OR tpu = '7'").collect()} == {
+            ("7", '7, "x"', None, "7"), ('7, "x"', "7", "7", None)
+        }
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_read_text_csv_requires_columns(spark, tmp_path):
     (tmp_path / "c.csv").write_text("date,tpu\n2024-03-01,1\n")
     with pytest.raises(ValueError, match="Missing required columns"):
