@@ -95,7 +95,7 @@ def growth_drivers(features: DataFrame, factors: Sequence[str], drop_pct: float
     centred = pairs.join(F.broadcast(spans), "factor")  # one row per factor
     result = centred.groupBy("factor").agg(
         F.first("pair_count").alias("pair_count"),
-        F.when(F.first(varies), F.corr(F.col("value") - F.col("low_value"), F.col("growth") - F.col("low_growth"))).alias("correlation"),
+        F.corr(F.when(varies, F.col("value") - F.col("low_value")), F.col("growth") - F.col("low_growth")).alias("correlation"),
     )
     every = features.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in factors])).alias("factor"))
     bounded = F.when(F.col("correlation").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation"))))
