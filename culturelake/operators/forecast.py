@@ -1,9 +1,9 @@
 """Predictions: next TPU-day density and each reactor's harvest date.
 
 Density: a gradient-boosted (or random-forest) regression on TPU-day features
-(the TPU's recent densities, its daily sensor means by kind, the farm's daily
-weather and the day's growth rate), trained on the days before a cut-off and
-scored on the days after it.  Every input is a small daily aggregate, so the training
+of the day before (the TPU's recent densities, its daily sensor means by kind, the
+farm's daily weather and the logged growth rate), trained on the days before a
+cut-off and scored on the days after it.  Every input is a small daily aggregate, so the training
 table has one row per TPU and day however large the raw feeds grow.
 
 Harvest time: for each reactor, the least-squares trend of its daily density
@@ -50,22 +50,24 @@ def sensor_features(sensor_fact: DataFrame, kinds: Sequence[str] = SENSOR_KINDS)
 def density_features(
     tpu_density: DataFrame, sensor_fact: DataFrame, weather_fact: DataFrame, growth_fact: DataFrame
 ) -> DataFrame:
-    """Training table: one row per (measurement_date, tpu_id) with the label
-    ``density`` and feature columns prefixed ``prev_``, ``sensor_``, ``weather_``
-    and ``growth_``."""
+    """Training table: what was known of a TPU on each measured day, with the density that came next.
+
+    ``measurement_date`` is the TPU's next measured day and ``density`` its label.  Features
+    are the TPU's densities up to the day before (``last_``, ``mean_``) and that day's
+    ``sensor_``, ``weather_`` and ``growth_`` values, so nothing of the predicted day is
+    used.  The last row of each TPU asks for the day after its newest one; its density is NULL.
+    """
     w = Window.partitionBy("tpu_id").orderBy("measurement_date")
-    last3 = w.rowsBetween(-3, -1)
-    last7 = w.rowsBetween(-7, -1)
-    base = tpu_density.where(F.col("avg_density_tpu").isNotNull()).select(
+    known = tpu_density.where(F.col("avg_density_tpu").isNotNull())
+    base = known.select(
         "measurement_date",
         "tpu_id",
-        F.col("avg_density_tpu").alias("density"),
-        F.lag("avg_density_tpu").over(w).alias("prev_density"),
-        F.lag("avg_density_tpu", 2).over(w).alias("prev2_density"),
-        F.avg("avg_density_tpu").over(last3).alias("prev_mean_3"),
-        F.avg("avg_density_tpu").over(last7).alias("prev_mean_7"),
-        F.datediff("measurement_date", F.lag("measurement_date").over(w)).alias("prev_gap_days"),
-        F.dayofyear("measurement_date").alias("day_of_year"),
+        F.coalesce(F.lead("measurement_date").over(w), F.date_add("measurement_date", 1)).alias("_next_date"),
+        F.lead("avg_density_tpu").over(w).alias("density"),
+        F.col("avg_density_tpu").alias("last_density"),
+        F.lag("avg_density_tpu").over(w).alias("last2_density"),
+        F.avg("avg_density_tpu").over(w.rowsBetween(-2, 0)).alias("mean_3"),
+        F.avg("avg_density_tpu").over(w.rowsBetween(-6, 0)).alias("mean_7"),
     )
     weather = weather_fact.select(
         F.col("weather_date").alias("measurement_date"),
@@ -76,12 +78,14 @@ def density_features(
     growth = growth_fact.groupBy("measurement_date", "tpu_id").agg(
         F.avg("daily_growth_rate").alias("growth_rate"), F.avg("biomass_density").alias("growth_count")
     )
-    return (
+    joined = (
         base.join(sensor_features(sensor_fact), ["measurement_date", "tpu_id"], "left")
         .join(weather, "measurement_date", "left")
         .join(growth, ["measurement_date", "tpu_id"], "left")
-        .where(F.col("prev_density").isNotNull())
     )
+    return joined.withColumns(
+        {"gap_days": F.datediff("_next_date", "measurement_date"), "day_of_year": F.dayofyear("_next_date"), "measurement_date": F.col("_next_date")}
+    ).drop("_next_date")
 
 
 def predict_density(
@@ -92,12 +96,12 @@ def predict_density(
     max_depth: int = 3,
     seed: int = 7,
 ) -> DataFrame:
-    """Fit on rows before ``cutoff``, predict every row.
+    """Fit on rows with a density before ``cutoff``, predict every row.
 
     ``model`` is ``gbt`` (gradient-boosted trees, ``num_trees`` rounds) or
     ``forest`` (a random forest of ``num_trees`` trees).  Returns
     measurement_date, tpu_id, density (actual), predicted_density and split
-    ('train' or 'test').
+    ('train', 'test', or 'next' for days without a density yet).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
@@ -106,7 +110,7 @@ def predict_density(
     feature_cols = [c for c in features.columns if c not in ("measurement_date", "density")]
     typed = features.select(
         "measurement_date", "density", *[F.col(c).cast("double").alias(c) for c in feature_cols]
-    ).withColumn("split", F.when(F.col("measurement_date") < cutoff, "train").otherwise("test"))
+    ).withColumn("split", F.when(F.col("density").isNull(), "next").when(F.col("measurement_date") < cutoff, "train").otherwise("test"))
     # Missing features take the training median; a feature with no training value takes 0.
     train = typed.where(F.col("split") == "train")
     medians = train.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in feature_cols]).first()

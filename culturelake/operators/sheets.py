@@ -152,21 +152,25 @@ def growth_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where(F.col("path").startswith(GROWTH_PREFIX) & F.col("sheet").isin(*GROWTH_SHEETS))
 
 
-def fact_growth(sheet_rows: DataFrame) -> DataFrame:
-    """Growth fact: measurement_date, tpu_id (from the sheet name), daily_growth_rate
-    and biomass_density (the total count), one row per dated data row."""
+def typed_growth_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Every data row of the growth sheets as measurement_date, tpu_id (from the sheet
+    name), daily_growth_rate and biomass_density (the total count)."""
     cells = locate_columns(
         growth_rows(sheet_rows),
         ["path", "sheet"],
         {"_date": "Date", "_rate": "Growth rate", "_count": "total count"},
     )
-    out = cells.select(
+    return cells.select(
         text_to_date(F.col("_date")).alias("measurement_date"),
         first_int(F.col("sheet")).alias("tpu_id"),
         text_to_double(F.col("_rate")).alias("daily_growth_rate"),
         text_to_double(F.col("_count")).alias("biomass_density"),
     )
-    return out.where(F.col("measurement_date").isNotNull())
+
+
+def fact_growth(sheet_rows: DataFrame) -> DataFrame:
+    """Growth fact: the typed growth rows that have a date."""
+    return typed_growth_rows(sheet_rows).where(F.col("measurement_date").isNotNull())
 
 
 def harvest_workbooks(landed_files: DataFrame) -> DataFrame:
@@ -197,20 +201,25 @@ def harvest_rows(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     return first.join(books, on="path", how="inner")
 
 
-def fact_harvest(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Harvest fact: harvest_date, tpu_id, volume_harvested_liters, quality_grade."""
+def typed_harvest_rows(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Every data row of the harvest workbooks as harvest_date, tpu_id, volume_harvested_liters and quality_grade."""
     cells = locate_columns(
         harvest_rows(sheet_rows, landed_files),
         ["path"],
         {"_date": "תאריך", "_tpu": "TPU", "_volume": "נפח קציר (L)", "_grade": "איכות"},
     )
-    out = cells.select(
+    return cells.select(
         text_to_date(F.col("_date")).alias("harvest_date"),
         first_int(F.col("_tpu")).alias("tpu_id"),
         text_to_double(F.col("_volume")).alias("volume_harvested_liters"),
         F.col("_grade").alias("quality_grade"),
     )
-    return out.where(F.col("harvest_date").isNotNull() & F.col("tpu_id").isNotNull())
+
+
+def fact_harvest(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Harvest fact: the typed harvest rows that have a date and a TPU."""
+    rows = typed_harvest_rows(sheet_rows, landed_files)
+    return rows.where(F.col("harvest_date").isNotNull() & F.col("tpu_id").isNotNull())
 
 
 def harvest_scores(sheet_rows: DataFrame, landed_files: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culturelake.functions.calendar import utc_date
-from culturelake.operators import density
-from culturelake.quality import checks
+from culturelake.functions.values import utc_instant
+from culturelake.operators import density, sensors, sheets
+from culturelake.plans import warehouse
+from culturelake.quality import checks, sources
 from culturelake.session import fresh_dir
-from culturelake.tables import DENSITY_READINGS, read_table
+from culturelake.tables import DENSITY_READINGS, LANDED_FILES, SENSOR_WIDE, SHEET_ROWS, read_table
 
 SUITE_NAME = "flowcam_checkpoint"
 
@@ -22,7 +24,8 @@ class GateFailed(RuntimeError):
 
 def load_batch(readings: DataFrame, run_date: str) -> DataFrame:
     """Rows whose ingested_at falls on ``run_date`` in UTC."""
-    return readings.where(utc_date(F.col("ingested_at")) == F.lit(run_date).cast("date"))
+    start = utc_instant(f"{run_date} 00:00:00")
+    return readings.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 24 HOURS")))
 
 
 def record_suite(batch: DataFrame, results_dir: str, run_name: str | None = None) -> DataFrame:
@@ -126,6 +129,27 @@ def declared_tests(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
 
 
+def screen_sources(spark: SparkSession, base_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Test the five raw sources for missing values; one row per source and tested column.
+
+    Every failing row is stored once under ``rejects_dir``, in a folder per source, with the
+    columns it lacks.  A repeated run replaces the folders.
+    """
+    root = rejects_dir or fresh_dir(spark, "rejects")
+    sheet_rows, wide = read_table(spark, base_dir, SHEET_ROWS), read_table(spark, base_dir, SENSOR_WIDE)
+    rows = {
+        "flowcam_raw_data": read_table(spark, base_dir, DENSITY_READINGS),
+        "scada_raw_data": sensors.unpivot_sensors(wide).select("DateTime", "tpu", "reactor", "parameter_name", "ParameterValue"),
+        "weather_data": warehouse.fact_weather_daily(spark, base_dir),
+        "growth_tracking_data": sheets.typed_growth_rows(sheet_rows),
+        "harvest_data": sheets.typed_harvest_rows(sheet_rows, read_table(spark, base_dir, LANDED_FILES)),
+    }
+    for name, tested in sources.SOURCE_TESTS.items():
+        failing = sources.failing_rows(rows[name], tested).withColumn("source_name", F.lit(name))
+        failing.write.mode("overwrite").parquet(f"{root}/{name}")
+    return reduce(DataFrame.unionByName, [sources.count_failures(name, rows[name], tested) for name, tested in sources.SOURCE_TESTS.items()])
+
+
 QUALITY_GATE_SQL = """
 WITH b AS (SELECT * FROM density_readings WHERE CAST(timezone('UTC', ingested_at) AS DATE) = DATE '{run_date}'),
 c AS (

@@ -59,11 +59,13 @@ def export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return writers.read_csv(spark, path, DENSITY_SCHEMA)
 
 
-def land_raw_csv(spark: SparkSession, base_dir: str, run_date: str = "2024-06-15", out_dir: str | None = None) -> DataFrame:
+def land_raw_csv(
+    spark: SparkSession, base_dir: str, run_date: str = "2024-06-15", out_dir: str | None = None, table: str = DENSITY_READINGS
+) -> DataFrame:
     """Land the density rows loaded on ``run_date`` (UTC) unchanged as CSV under
     ``load_date=<run_date>``; landing the same date again replaces only that folder."""
     root = _out(spark, out_dir, "landing")
-    rows = read_table(spark, base_dir, DENSITY_READINGS)
+    rows = read_table(spark, base_dir, table)
     start = utc_instant(f"{run_date} 00:00:00")
     batch = rows.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 24 HOURS")))
     # The date's whole folder is written, so an empty batch replaces an earlier one too.

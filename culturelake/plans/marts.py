@@ -39,11 +39,15 @@ def store(df: DataFrame, name: str, warehouse_dir: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def build_marts(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the seven mart tables and return (table_name, row_count) per table."""
+def build_marts(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None, readings: DataFrame | None = None) -> DataFrame:
+    """Rebuild the seven mart tables and return (table_name, row_count) per table.
+
+    ``readings`` are the density readings to build from, by default the landed ones.
+    """
     root = warehouse_dir or fresh_dir(spark, "marts")
+    density_fact = warehouse.fact_density_daily(spark, base_dir) if readings is None else density.fact_density_daily(readings)
     stored = {
-        "fact_density_daily": store(warehouse.fact_density_daily(spark, base_dir), "fact_density_daily", root),
+        "fact_density_daily": store(density_fact, "fact_density_daily", root),
         "fact_sensor_daily": store(warehouse.fact_sensor_daily(spark, base_dir), "fact_sensor_daily", root),
         "fact_weather_daily": store(warehouse.fact_weather_daily(spark, base_dir), "fact_weather_daily", root),
         "fact_growth": store(warehouse.fact_growth(spark, base_dir), "fact_growth", root),

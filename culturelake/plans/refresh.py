@@ -8,24 +8,30 @@ from pyspark.sql import functions as F
 from culturelake.plans import gate, lake, marts
 from culturelake.session import fresh_dir
 from culturelake.sinks import writers
+from culturelake.tables import DENSITY_EXPORTS
 
 
 def run_declared_tests(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the marts and report every declared test's failing row count."""
+    """Test the raw sources, rebuild the marts, and report every declared test's failing row count."""
+    screened = gate.screen_sources(spark, base_dir).select(
+        F.concat(F.lit("not_null:"), "source_name", F.lit("."), "column_name").alias("test_name"),
+        F.col("failed_count").alias("failing_rows"),
+        F.when(F.col("failed_count") == 0, "pass").otherwise("fail").alias("status"),
+    )
     built = marts.build_marts(spark, base_dir, warehouse_dir)
     built.collect()
-    return gate.declared_tests({name: spark.table(marts.qualified(spark, name)) for name in marts.MART_TABLES})
+    return screened.unionByName(gate.declared_tests({name: spark.table(marts.qualified(spark, name)) for name in marts.MART_TABLES}))
 
 
-def daily_refresh(spark: SparkSession, base_dir: str, run_date: str = "2024-06-15", work: str | None = None) -> DataFrame:
-    """For one run date: land the day's batch as CSV, load it into the raw readings
-    table, gate it, rebuild the marts and run their declared tests.
+def daily_refresh(spark: SparkSession, base_dir: str, run_date: str = "2024-08-16", work: str | None = None) -> DataFrame:
+    """For one run date: land the density history exported for it as CSV, load it into the raw
+    readings table, gate it, rebuild the marts from that table and run their declared tests.
 
     A failed gate stops the run before the marts are touched.  Returns one row
     per step: step, status and detail.
     """
     root = work or fresh_dir(spark, "daily_refresh")
-    landed = lake.land_raw_csv(spark, base_dir, run_date, out_dir=f"{root}/landing")
+    landed = lake.land_raw_csv(spark, base_dir, run_date, out_dir=f"{root}/landing", table=DENSITY_EXPORTS)
     # The raw table keeps every load, one partition per load date; reloading a
     # date replaces only its partition, so a rerun never doubles rows.
     raw_dir = f"{root}/raw/flowcam_raw"
@@ -41,7 +47,7 @@ def daily_refresh(spark: SparkSession, base_dir: str, run_date: str = "2024-06-1
         steps.append(("build_marts", "skipped", "gate failed"))
     else:
         steps.append(("gate", "passed", ""))
-        built = marts.build_marts(spark, base_dir, f"{root}/marts")
+        built = marts.build_marts(spark, base_dir, f"{root}/marts", raw)
         steps.append(("build_marts", "done", f"{built.count()} tables"))
         tests = gate.declared_tests({name: spark.table(marts.qualified(spark, name)) for name in marts.MART_TABLES})
         n_failed = tests.where(F.col("status") == "fail").count()

@@ -231,15 +231,19 @@ def sql_query(
     return sql.query_over(spark, views, query, params if params is not None else {"since": datetime.date(2024, 6, 1)})
 
 
-def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2) -> DataFrame:
-    """Create a working copy of the daily density fact, delete reactor-days
-    without a density, re-band High from ``threshold`` and return the table."""
+def mutate_table(spark: SparkSession, base_dir: str, threshold: float = 1.2, since: str = "2024-08-01") -> DataFrame:
+    """Create a working copy of the daily density fact up to ``since``, insert the later days, delete
+    reactor-days without a density, re-band High from ``threshold`` and return the table."""
     location = fresh_dir(spark, "tables")
     table = "density_bands_" + location.rsplit("/", 1)[-1][:12]
     source = "_density_source_" + table.rsplit("_", 1)[-1]
     warehouse.fact_density_daily(spark, base_dir).createOrReplaceTempView(source)
+    day = {"since": datetime.date.fromisoformat(since)}
     try:
-        tables.execute(spark, f"CREATE TABLE {table} USING parquet LOCATION '{location}/v0' AS SELECT * FROM {source}")
+        tables.execute(
+            spark, f"CREATE TABLE {table} USING parquet LOCATION '{location}/v0' AS SELECT * FROM {source} WHERE measurement_date < :since", day
+        )
+        tables.execute(spark, f"INSERT INTO {table} SELECT * FROM {source} WHERE measurement_date >= :since", day)
     finally:
         spark.catalog.dropTempView(source)
     tables.delete(spark, table, "avg_algae_density IS NULL", location=f"{location}/v1")
@@ -291,8 +295,8 @@ def _clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_density(spark: SparkSession, base_dir: str, cutoff: str = "2024-08-01") -> DataFrame:
-    """Gradient-boosted predictions of each TPU's daily mean of valid readings; days
-    from ``cutoff`` on are held out.  The feature table is written to the shared
+    """Gradient-boosted predictions of each TPU's daily mean of valid readings from the days
+    before, up to the day after its newest reading; days from ``cutoff`` on are held out.  The feature table is written to the shared
     work folder first, so the many passes of training read one small table
     instead of recomputing it from the raw feeds."""
     features = forecast.density_features(

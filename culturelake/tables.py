@@ -10,6 +10,8 @@ SENSOR_WIDE = "sensor_wide"
 WEATHER_PAYLOADS = "weather_payloads"
 SHEET_ROWS = "sheet_rows"
 LANDED_FILES = "landed_files"
+#: Density history exported for each daily run, with the columns of the density readings.
+DENSITY_EXPORTS = "density_exports"
 
 LANDED_TABLES = (
     DENSITY_READINGS,

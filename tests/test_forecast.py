@@ -42,3 +42,15 @@ def test_density_model_generalizes_on_a_known_relation(spark):
         score = forecast.r2_score(predictions).first()
         assert score.n == 5 * 28  # 2024-07-01 to 2024-07-28
         assert score.r2 > 0.8, model
+
+
+def test_features_use_earlier_days_only(spark):
+    day = lambda n: dt.date(2024, 5, n)
+    density = spark.createDataFrame([(day(n), t, 1.0 + n / 10) for n in (1, 2, 4) for t in (1, 2)], "measurement_date date, tpu_id int, avg_density_tpu double")
+    growth = spark.createDataFrame([(day(n), 1, float(n), 1.0) for n in range(1, 6)], "measurement_date date, tpu_id int, daily_growth_rate double, biomass_density double")
+    sensors = spark.createDataFrame([(day(n), 1, "tpu_1_reactor_01_temp", 20.0 + n) for n in range(1, 6)], "measurement_date date, tpu_id int, parameter_name string, avg_value double")
+    weather = spark.createDataFrame([(day(n), 1.0 * n, 2.0, 3.0) for n in range(1, 6)], "weather_date date, temperature_celsius double, humidity_percentage double, solar_radiation double")
+    rows = sorted(forecast.density_features(density, sensors, weather, growth).where("tpu_id = 1").collect(), key=lambda r: r.measurement_date)
+    assert [(r.measurement_date.day, r.density, r.last_density, r.sensor_temp, r.weather_temperature, r.growth_rate, r.gap_days) for r in rows] == [
+        (2, 1.2, 1.1, 21.0, 1.0, 1.0, 1), (4, 1.4, 1.2, 22.0, 2.0, 2.0, 2), (5, None, 1.4, 24.0, 4.0, 4.0, 1)
+    ]
