@@ -2,8 +2,8 @@
 
 A token table is a folder with two Parquet tables.  ``dictionary`` holds one zstandard
 dictionary, trained on id arrays.  ``shards`` holds runs of documents in ascending key
-order: their keys, the ids before each of them in the shard, the byte offset of each one's
-frame, and the frames.  Every document is compressed alone, with the shared dictionary, so
+order: their keys, the ids before each of them in the shard, the ids that the same task wrote
+before the shard, the byte offset of each document's frame, and the frames.  Every document is compressed alone, with the shared dictionary, so
 a short document can be read without its neighbours; each shard names the dictionary's hash.
 """
 
@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(shared.value[0])
         compress = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(shared.value[1])).compress
-        task, shard = TaskContext.get().partitionId(), 0
+        task, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part, texts in text_slices(batch, text):
                 lengths, frames = [], []
@@ -83,11 +83,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     frames.append(compress(serialized(ids)))
                 starts, offsets = (np.cumsum([0, *sizes]) for sizes in (lengths, map(len, frames)))
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in (part.column(key), pa.array(starts), pa.array(offsets))]
-                columns = [pa.array([task]), pa.array([shard]), pa.array([name]), *lists, pa.array([b"".join(frames)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["task", "shard", "dictionary", "keys", "starts", "offsets", "frames"])
-                shard += 1
+                columns = [pa.array([task]), pa.array([before]), pa.array([name]), *lists, pa.array([b"".join(frames)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["task", "before", "dictionary", "keys", "starts", "offsets", "frames"])
+                before += int(starts[-1])
 
-    schema = StructType().add("task", "long").add("shard", "long").add("dictionary", "string")
+    schema = StructType().add("task", "long").add("before", "long").add("dictionary", "string")
     schema = schema.add(StructField("keys", ArrayType(docs.schema[key].dataType)))
     for column in ("starts", "offsets"):
         schema = schema.add(column, ArrayType(LongType()))
@@ -106,13 +106,10 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", only:
     stored = spark.read.parquet(f"{path}/dictionary").first()
     if hashlib.sha256(stored.content).hexdigest() != stored.name:
         raise ValueError("the dictionary of the token table is damaged")
-    # A running sum over tasks, then over the shards of each task.
-    sizes = shards.select("task", "shard", F.element_at("starts", -1).alias("size"))
+    # Shards know their place among those of their task; only one sum for each task is spread.
+    sizes = shards.groupBy("task").agg(F.max(F.col("before") + F.element_at("starts", -1)).alias("size"))
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = sizes.groupBy("task").agg(F.sum("size").alias("size")).select("task", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_task_start"))
-    inside = Window.partitionBy("task").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.withColumn("_start", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(tasks, "task")
-    bases = bases.select("task", "shard", (F.col("_start") + F.col("_task_start")).alias("base"))
+    tasks = sizes.select("task", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("task_start"))
     if only is not None:
         shards = shards.where(F.arrays_overlap("keys", F.array(*map(F.lit, only))))
     dictionary, name = bytes(stored.content), stored.name
@@ -132,7 +129,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", only:
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(chosen, pa.int64())), pa.array(begin, pa.int64()), pa.array(ids, pa.binary())], names=[key, "start", "ids"])
 
     schema = StructType([StructField(key, shards.schema["keys"].dataType.elementType)]).add("start", "long").add("ids", "binary")
-    return shards.join(F.broadcast(bases), ["task", "shard"]).mapInArrow(run, schema)
+    placed = shards.join(F.broadcast(tasks), "task").withColumn("base", F.col("task_start") + F.col("before"))
+    return placed.mapInArrow(run, schema)
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
