@@ -1,13 +1,15 @@
-"""Join documents whose word n-gram sets are similar (Jaccard).
+"""Join documents whose word n-gram sets are similar (Jaccard), by chosen paths.
 
 Each set samples a few of its own n-grams with a shared hash; sets that sampled the same one
 meet in a bucket.  Independent runs repeat this until a pair at the threshold meets with the
-wanted probability.  All sets of a bucket are compared by their minhashes, and sets that may
-be similar, directly or through others, form a group.  Inside each group every pair is then
-compared on its full n-gram sets.
+wanted probability.  Large buckets are split again by further sampled n-grams, leaving out
+those that most of the bucket holds, since they would not split it.  Sets made of little else
+also stay together in a bucket of their own: these are copies of each other, or nearly so.
 
-Large buckets and groups are cut into parts, and each two parts are compared as one tile.  A
-tile returns only enough links to connect its similar sets, and counts instead of pairs.
+All sets of a bucket are compared by their minhashes, and those with a likely partner on their
+full n-gram sets.  A pair counts only in the first bucket that both are in.  A large bucket
+is cut into parts, and each two parts are compared as one tile.  A tile returns only enough
+links to connect its similar sets, and counts instead of pairs.
 
 Documents with equal n-gram sets form a class from the start and are compared once.
 """
@@ -16,12 +18,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from culturelake.llm.graphs import components
 from culturelake.llm.storage import materialize
@@ -31,7 +34,13 @@ from culturelake.llm.text import FOLD, Words, hash_words, mix, text_slices, wind
 NGRAM, SIMILARITY = 5, 0.8
 #: Probability with which a pair at the threshold is found.
 RECALL = 0.9999
-#: Sets and bytes of n-grams in a part of a large bucket or group.
+#: Sets from which a bucket is split, and how often; buckets that are still larger then are compared as they are.
+LARGE, SPLITS = 1024, 4
+#: N-grams that a set keeps for splits, on average, and the sets of a bucket that show which n-grams are common there.
+SKETCH, SHOWN = 128, 64
+#: Buckets of sets that a split leaves together come first.
+TOGETHER = -(1 << 63) + (1 << 32)
+#: Sets and bytes of n-grams in a part of a large bucket.
 PART_SETS, PART_BYTES = 512, 1 << 22
 #: Minhashes kept of each set.
 MINHASHES = 64
@@ -42,22 +51,23 @@ _FACTORS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def runs_needed(recall: float) -> int:
-    """Runs until a pair at the threshold meets, but for half of the pairs that ``recall`` lets go.
+    """Runs until a pair at the threshold meets, but for a third of the pairs that ``recall`` lets go.
 
     The pair shares at least ``similarity`` of the larger set, so in each run both sample
     the same n-gram once on average and miss each other with probability 1/e at most.
     """
-    return math.ceil(-math.log((1 - recall) / 2))
+    return math.ceil(-math.log((1 - recall) / 3))
 
 
-def least_agreeing(similarity: float, recall: float) -> int:
-    """Minhashes in which a pair at the threshold agrees, but for the other half of the pairs that ``recall`` lets go."""
+@cache
+def least_agreeing(draws: int, similarity: float, miss: float) -> int:
+    """In how many of ``draws`` a pair at the threshold agrees at least, but for a share ``miss`` of such pairs."""
     below = 0.0
-    for count in range(MINHASHES):
-        below += math.comb(MINHASHES, count) * similarity**count * (1 - similarity) ** (MINHASHES - count)
-        if below > (1 - recall) / 2:
+    for count in range(draws):
+        below += math.comb(draws, count) * similarity**count * (1 - similarity) ** (draws - count)
+        if below > miss:
             return count
-    return MINHASHES
+    return draws
 
 
 def ngram_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -94,23 +104,75 @@ def sampled(grams: np.ndarray, runs: int, similarity: float) -> np.ndarray:
     return np.unique(np.concatenate([mix(v[v <= limit] + np.uint64(run)) for run, v in enumerate(found)])).view(np.int64)
 
 
+def sketched(grams: np.ndarray) -> np.ndarray:
+    """About ``SKETCH`` n-grams of a set, as 32 bits each; sets that share an n-gram tend to keep the same ones."""
+    found = mix(grams ^ np.uint64(0x5CE7C4))
+    if len(found) > SKETCH:
+        found = found[found <= np.uint64(int(2**64 * SKETCH / len(found)))]
+    return np.unique(found.astype(np.uint32)).view(np.int32)
+
+
+def surely_shared(size: int, kept: int, similarity: float, miss: float) -> int:
+    """How many of the ``kept`` n-grams of a set's sketch are at least in that of a similar set."""
+    if size <= similarity * SKETCH:
+        return math.ceil(similarity * kept)
+    return max(1, least_agreeing(kept, similarity, miss))
+
+
 def document_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity: float, recall: float) -> DataFrame:
-    """Per document its class, size, minhashes and first buckets; documents without words have no class."""
-    runs = runs_needed(recall)
+    """Per document its class, minhashes, first buckets and sketch; documents without words have no class."""
+    runs, miss = runs_needed(recall), (1 - recall) / 3 / SPLITS
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch, text):
                 sets = ngram_sets(hash_words(texts, FOLD), ngram)
+                sketches = [sketched(s) for s in sets]
                 columns = [
                     pa.array([class_of(s) if len(s) else None for s in sets], pa.binary()),
                     pa.array([minhashes(s) if len(s) else None for s in sets], pa.binary()),
                     pa.array([sampled(s, runs, similarity) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array(sketches, pa.list_(pa.int32())),
+                    pa.array([surely_shared(len(s), len(k), similarity, miss) for s, k in zip(sets, sketches)], pa.int32()),
                 ]
-                yield pa.RecordBatch.from_arrays([part.column(key), *columns], names=["key", "class", "minhashes", "paths"])
+                yield pa.RecordBatch.from_arrays([part.column(key), *columns], names=["key", "class", "minhashes", "paths", "sketch", "least"])
 
-    schema = StructType([StructField("key", docs.schema[key].dataType)])
-    return docs.mapInArrow(run, schema.add("class", "binary").add("minhashes", "binary").add("paths", ArrayType(LongType())))
+    schema = StructType([StructField("key", docs.schema[key].dataType)]).add("class", "binary").add("minhashes", "binary")
+    return docs.mapInArrow(run, schema.add("paths", ArrayType(LongType())).add("sketch", ArrayType(IntegerType())).add("least", "integer"))
+
+
+def split_further(large: DataFrame, classes: DataFrame, level: int) -> DataFrame:
+    """The next buckets of the sets in ``large`` buckets.
+
+    Any choice of common n-grams keeps similar sets together, as long as all sets of a
+    bucket use the same one: a set with fewer of them than it surely shares with a similar
+    set shares another n-gram with it, and sets with more stay together.
+    """
+    sets = materialize(large.join(classes.select("class", "sketch", "least"), "class"), "large_buckets")
+    shown = sets.where(F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / SHOWN)) == 0)
+    held = shown.select("path", F.explode("sketch").alias("gram")).groupBy("path", "gram").agg(F.count("*").alias("holders"))
+    common = held.where(F.col("holders") * 2 >= SHOWN).groupBy("path").agg(F.collect_list("gram").alias("common"))
+    cut = sets.join(common, "path", "left").withColumn("common", F.coalesce("common", F.array().cast("array<int>")))
+    cut = cut.withColumn("rest", F.array_except("sketch", "common"))
+    apart = cut.select("class", F.explode("rest").alias("gram")).select(F.shiftrightunsigned(F.xxhash64("gram", F.lit(level)), 1).alias("path"), "class")
+    together = cut.where(F.size("sketch") - F.size("rest") >= F.col("least"))
+    first = F.array_min("common").cast("long") + F.lit(TOGETHER - (1 << 31))
+    return apart.unionByName(together.select(first.alias("path"), "class")).distinct()
+
+
+def buckets(classes: DataFrame) -> DataFrame:
+    """Per class its minhashes and the buckets (``path``, ``size``) in which it meets others."""
+    rows, done = classes.select(F.explode("paths").alias("path"), "class"), []
+    for level in range(SPLITS + 1):
+        sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        rows = materialize(rows.join(sizes, "path"), "buckets")
+        large = (F.col("size") > LARGE) & (F.col("path") >= TOGETHER) & F.lit(level < SPLITS)
+        done.append(rows.where(~large))
+        if rows.where(large).isEmpty():
+            break
+        rows = split_further(rows.where(large), classes, level)
+    places = reduce(DataFrame.unionByName, done).groupBy("class").agg(F.collect_list(F.struct("path", "size")).alias("places"))
+    return places.join(classes.select("class", "minhashes", "copies"), "class")
 
 
 def tiles(rows: DataFrame, group: str, parts: Column) -> DataFrame:
@@ -188,6 +250,24 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
+def first_meetings(linked: np.ndarray, tile: pa.Table, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """``linked`` without pairs that also meet in an earlier bucket, and without each set's link to itself."""
+    if tile["low"][0] == tile["high"][0]:
+        np.fill_diagonal(linked, False)
+    if not linked.any():
+        return linked
+    here, paths = tile["group"][0].as_py(), tile["paths"].combine_chunks()
+    ends, found = paths.offsets.to_numpy(), paths.values.to_numpy()
+    earlier = [found[a:b][found[a:b] < here] for a, b in zip(ends[:-1], ends[1:])]
+    if len(earlier) <= 8:
+        held = [set(e.tolist()) for e in earlier]
+        for x, y in zip(*np.nonzero(linked)):
+            linked[x, y] = held[one[x]].isdisjoint(held[two[y]])
+    elif any(map(len, earlier)):
+        linked &= shared_ngrams(earlier)[np.ix_(one, two)] == 0
+    return linked
+
+
 def spanning_links(linked: np.ndarray, one: np.ndarray, two: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all that is connected by ``linked``, a matrix of side ``one`` by side ``two``."""
     if not linked.any():
@@ -209,48 +289,45 @@ def spanning_links(linked: np.ndarray, one: np.ndarray, two: np.ndarray) -> list
     return links
 
 
-def candidate_links(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Links that connect all classes whose minhashes let them be similar."""
-    least = least_agreeing(similarity, recall)
+def likely_similar(places: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """The classes (``class``) of each bucket (``path``) that first meet a likely partner there."""
+    least = least_agreeing(MINHASHES, similarity, (1 - recall) / 3)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [], []
+        paths, classes = [], []
         for tile, one, two in each_tile(batches):
             found = np.frombuffer(b"".join(tile["minhashes"].to_pylist()), np.uint16).reshape(-1, MINHASHES)
-            linked = agreeing(found[one], found[two]) >= least
-            if tile["low"][0] == tile["high"][0]:
-                np.fill_diagonal(linked, False)
-            names = tile["class"]
-            for x, y in spanning_links(linked, one, two):
-                a.append(names[x].as_py()), b.append(names[y].as_py())
-            if len(a) >= 1 << 14:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (a, b)], names=["a", "b"])
-                a, b = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (a, b)], names=["a", "b"])
-
-    rows = classes.select(F.explode("paths").alias("path"), "class")
-    sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-    shared = rows.join(sizes, "path").join(classes.select("class", "minhashes"), "class")
-    return tiles(shared, "path", F.ceil(F.col("size") / PART_SETS)).select("group", "low", "high", "part", "class", "minhashes").mapInArrow(run, "a binary, b binary")
-
-
-def full_sets(groups: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, ngram: int) -> DataFrame:
-    """The n-grams of each class that is in a group, with its group and number of copies."""
-    ends = groups.withColumnRenamed("node", "class").join(classes.select("class", "key"), "class")
-    wanted = docs.select(key, text).join(ends, docs[key].eqNullSafe(ends["key"])).select("class", text)
+            linked = first_meetings(agreeing(found[one], found[two]) >= least, tile, one, two)
+            if linked.any():
+                wanted = np.union1d(one[linked.any(1)], two[linked.any(0)])
+                paths += [tile["group"][0].as_py()] * len(wanted)
+                classes += tile["class"].take(pa.array(wanted)).to_pylist()
+            if len(paths) >= 1 << 14:
+                yield pa.RecordBatch.from_arrays([pa.array(paths, pa.int64()), pa.array(classes, pa.binary())], names=["path", "class"])
+                paths, classes = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.int64()), pa.array(classes, pa.binary())], names=["path", "class"])
+
+    rows = places.select("class", "minhashes", F.col("places.path").alias("paths"), F.explode("places").alias("place"))
+    rows = rows.select("place.path", "place.size", "class", "minhashes", "paths")
+    return tiles(rows, "path", F.ceil(F.col("size") / PART_SETS)).drop("size").mapInArrow(run, "path bigint, class binary").distinct()
+
+
+def full_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, ngram: int) -> DataFrame:
+    """The n-grams of each wanted class."""
+    ends = wanted.select("class").distinct().join(classes.select("class", "key"), "class")
+    texts = docs.select(key, text).join(ends, docs[key].eqNullSafe(ends["key"])).select("class", text)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, text):
-                found = ngram_sets(hash_words(texts, FOLD), ngram)
+            for part, own in text_slices(batch, text):
+                found = ngram_sets(hash_words(own, FOLD), ngram)
                 kept = [(c, s.tobytes()) for c, s in zip(part.column("class").to_pylist(), found) if len(s) and class_of(s) == c]
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.binary()) for i in (0, 1)], names=["class", "grams"])
 
-    grams = wanted.mapInArrow(run, "class binary, grams binary").dropDuplicates(["class"])
-    return grams.join(groups.withColumnRenamed("node", "class"), "class").join(classes.select("class", "copies"), "class")
+    return texts.mapInArrow(run, "class binary, grams binary").dropDuplicates(["class"])
 
 
-def verified(sets: DataFrame, similarity: float) -> DataFrame:
+def verified(wanted: DataFrame, grams: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
     """Links that connect all similar classes (``b`` set), and how many documents of other classes each is similar to (``b`` null)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +336,8 @@ def verified(sets: DataFrame, similarity: float) -> DataFrame:
             grams = [np.frombuffer(g, np.uint64) for g in tile["grams"].to_pylist()]
             size, both = np.array([len(g) for g in grams]), shared_ngrams(grams)
             linked = (both / (size[:, None] + size - both) >= similarity)[np.ix_(one, two)]
+            linked = first_meetings(linked, tile, one, two)
             if tile["low"][0] == tile["high"][0]:
-                np.fill_diagonal(linked, False)
                 counts = linked @ copies
             else:
                 counts = np.zeros(len(names), np.int64)
@@ -270,9 +347,11 @@ def verified(sets: DataFrame, similarity: float) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.binary(), pa.int64()))], names=["a", "b", "links"])
 
-    sizes = sets.groupBy("root").agg(F.count("*").alias("size"), F.sum(F.octet_length("grams")).alias("bytes"))
+    sized = wanted.join(grams.select("class", F.octet_length("grams").alias("length")), "class")
+    sizes = sized.groupBy("path").agg(F.count("*").alias("size"), F.sum("length").alias("bytes")).where("size > 1")
+    known = grams.join(places.select("class", "copies", F.col("places.path").alias("paths")), "class")
     parts = F.least("size", F.greatest(F.ceil(F.col("size") / PART_SETS), F.ceil(F.col("bytes") / PART_BYTES)))
-    dealt = tiles(sets.join(sizes, "root"), "root", parts).drop("size", "bytes")
+    dealt = tiles(wanted.join(sizes, "path").join(known, "class"), "path", parts).drop("size", "bytes")
     return dealt.mapInArrow(run, "a binary, b binary, links bigint")
 
 
@@ -290,10 +369,12 @@ def similar_documents(
     """
     sets = materialize(document_sets(docs.select(key, text), key, text, ngram, similarity, recall), "documents")
     same = sets.where("class is not null").groupBy("class")
-    classes = same.agg(F.min(F.struct("key", "minhashes", "paths")).alias("one"), F.count("*").alias("copies"))
+    classes = same.agg(F.min(F.struct("key", "minhashes", "paths", "sketch", "least")).alias("one"), F.count("*").alias("copies"))
     classes = materialize(classes.select("class", "one.*", "copies"), "classes")
-    groups = materialize(components(candidate_links(classes, similarity, recall)), "groups")
-    compared = materialize(verified(materialize(full_sets(groups, classes, docs, key, text, ngram), "sets"), similarity), "links")
+    places = materialize(buckets(classes), "places")
+    wanted = materialize(likely_similar(places, similarity, recall), "likely")
+    grams = materialize(full_sets(wanted, classes, docs, key, text, ngram), "sets")
+    compared = materialize(verified(wanted, grams, places, similarity), "links")
     links = compared.where("b is not null")
     degree = compared.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
     joined = classes.join(components(links).withColumnRenamed("node", "class"), "class", "left").join(degree, "class", "left")

@@ -5,8 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from culturelake.llm import jaccard_join
 from culturelake.llm.graphs import components
 from culturelake.llm.jaccard_join import keep_one_of_each, similar_documents
 from culturelake.llm.substrings import remove_repeats
@@ -98,6 +100,25 @@ def test_pairs_in_a_large_related_family_are_found(spark):
     assert sorted((r.doc_id, r.class_id, r.n_links) for r in got) == [(i, i - i % 2, 1) for i in range(1400)]
 
 
+def test_buckets_of_common_words_are_split_until_small(spark, monkeypatch):
+    """Made-up texts that share half of their words; every third has a near copy, and some are nothing but the shared words."""
+    monkeypatch.setattr(jaccard_join, "LARGE", 100)
+    random, rows = np.random.default_rng(4), []
+    shared = [f"w{w}" for w in random.integers(0, 5000, 150)]
+    for text in range(450):
+        own = [f"p{text}x{i}" for i in range(150)] if text % 30 else [f"p{text}"] * (text % 7)
+        rows += [(len(rows), " ".join([*shared, *own]))]
+        if text % 3 == 0:
+            rows += [(len(rows), " ".join([*shared, *own[:140], "changed"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = similar_documents(docs).collect()
+    assert sorted((rank(r.doc_id), rank(r.class_id), r.n_links) for r in got) == brute_force_classes(docs)
+    sets = jaccard_join.document_sets(docs, "doc_id", "text", 5, 0.8, 0.9999)
+    classes = sets.dropDuplicates(["class"]).withColumn("copies", F.lit(1))
+    places = jaccard_join.buckets(classes).select(F.explode("places").alias("place")).select("place.*")
+    assert places.where(F.col("path") >= jaccard_join.TOGETHER).agg(F.max("size")).first()[0] <= 100
+
+
 def test_similar_documents_equal_brute_force(docs):
     known = docs.where("doc_id is null or doc_id <> 5")
     got = similar_documents(known).collect()
