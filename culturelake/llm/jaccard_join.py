@@ -34,8 +34,9 @@ from culturelake.llm.text import FOLD, Words, hash_words, mix, text_slices, wind
 NGRAM, SIMILARITY = 5, 0.8
 #: Probability with which a pair at the threshold is found.
 RECALL = 0.9999
-#: Sets from which a bucket is split, and how often; buckets that are still larger then are compared as they are.
-LARGE, SPLITS = 1024, 4
+#: Sets above which a bucket is split, since comparing them all would take longer, and how often.
+#: Buckets that are still larger then are compared as they are.
+LARGE, SPLITS = 4096, 4
 #: N-grams that a set keeps for splits, on average, and the sets of a bucket that show which n-grams are common there.
 SKETCH, SHOWN = 128, 64
 #: Buckets of sets that a split leaves together come first.
@@ -141,8 +142,8 @@ def document_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity:
     return docs.mapInArrow(run, schema.add("paths", ArrayType(LongType())).add("sketch", ArrayType(IntegerType())).add("least", "integer"))
 
 
-def split_further(large: DataFrame, classes: DataFrame, level: int) -> DataFrame:
-    """The next buckets of the sets in ``large`` buckets.
+def split_further(large: DataFrame, classes: DataFrame, level: int, wanted: int) -> DataFrame:
+    """The next buckets of the sets in ``large`` buckets; similar sets share ``wanted`` of them on average, or more.
 
     Any choice of common n-grams keeps similar sets together, as long as all sets of a
     bucket use the same one: a set with fewer of them than it surely shares with a similar
@@ -154,13 +155,16 @@ def split_further(large: DataFrame, classes: DataFrame, level: int) -> DataFrame
     common = held.where(F.col("holders") * 2 >= SHOWN).groupBy("path").agg(F.collect_list("gram").alias("common"))
     cut = sets.join(common, "path", "left").withColumn("common", F.coalesce("common", F.array().cast("array<int>")))
     cut = cut.withColumn("rest", F.array_except("sketch", "common"))
-    apart = cut.select("class", F.explode("rest").alias("gram")).select(F.shiftrightunsigned(F.xxhash64("gram", F.lit(level)), 1).alias("path"), "class")
-    together = cut.where(F.size("sketch") - F.size("rest") >= F.col("least"))
+    cut = cut.withColumn("shared", F.col("least") - F.size("sketch") + F.size("rest"))
+    paths = F.transform("rest", lambda gram: F.shiftrightunsigned(F.xxhash64(gram, F.lit(level)), 1))
+    taken = F.filter(paths, lambda path: path.cast("double") * F.col("shared") <= F.lit(wanted * 2.0**63))
+    apart = cut.select(F.explode(F.when(F.col("shared") > 0, taken).otherwise(paths)).alias("path"), "class")
+    together = cut.where("shared <= 0")
     first = F.array_min("common").cast("long") + F.lit(TOGETHER - (1 << 31))
     return apart.unionByName(together.select(first.alias("path"), "class")).distinct()
 
 
-def buckets(classes: DataFrame) -> DataFrame:
+def buckets(classes: DataFrame, recall: float) -> DataFrame:
     """Per class its minhashes and the buckets (``path``, ``size``) in which it meets others."""
     rows, done = classes.select(F.explode("paths").alias("path"), "class"), []
     for level in range(SPLITS + 1):
@@ -170,7 +174,7 @@ def buckets(classes: DataFrame) -> DataFrame:
         done.append(rows.where(~large))
         if rows.where(large).isEmpty():
             break
-        rows = split_further(rows.where(large), classes, level)
+        rows = split_further(rows.where(large), classes, level, runs_needed(recall) + SPLITS)
     places = reduce(DataFrame.unionByName, done).groupBy("class").agg(F.collect_list(F.struct("path", "size")).alias("places"))
     return places.join(classes.select("class", "minhashes", "copies"), "class")
 
@@ -371,7 +375,7 @@ def similar_documents(
     same = sets.where("class is not null").groupBy("class")
     classes = same.agg(F.min(F.struct("key", "minhashes", "paths", "sketch", "least")).alias("one"), F.count("*").alias("copies"))
     classes = materialize(classes.select("class", "one.*", "copies"), "classes")
-    places = materialize(buckets(classes), "places")
+    places = materialize(buckets(classes, recall), "places")
     wanted = materialize(likely_similar(places, similarity, recall), "likely")
     grams = materialize(full_sets(wanted, classes, docs, key, text, ngram), "sets")
     compared = materialize(verified(wanted, grams, places, similarity), "links")

@@ -115,7 +115,7 @@ def test_buckets_of_common_words_are_split_until_small(spark, monkeypatch):
     assert sorted((rank(r.doc_id), rank(r.class_id), r.n_links) for r in got) == brute_force_classes(docs)
     sets = jaccard_join.document_sets(docs, "doc_id", "text", 5, 0.8, 0.9999)
     classes = sets.dropDuplicates(["class"]).withColumn("copies", F.lit(1))
-    places = jaccard_join.buckets(classes).select(F.explode("places").alias("place")).select("place.*")
+    places = jaccard_join.buckets(classes, 0.9999).select(F.explode("places").alias("place")).select("place.*")
     assert places.where(F.col("path") >= jaccard_join.TOGETHER).agg(F.max("size")).first()[0] <= 100
 
 
