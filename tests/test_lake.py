@@ -54,6 +54,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, df.collect()), key=str)
 
 
+def test_large_exports_take_more_files(spark, tmp_path):
+    rows = 2 * writers.ROWS_PER_CSV_FILE + 1
+    writers.write_csv(spark.range(rows).coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert writers.read_csv(spark, str(tmp_path / "csv"), T.StructType([T.StructField("id", T.LongType())])).distinct().count() == rows
+
+
 def test_table_load_modes(spark):
     location = fresh_dir(spark, "tables")
     df = spark.createDataFrame([(1,), (2,)], "v int")
