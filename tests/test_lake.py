@@ -94,6 +94,15 @@ def test_read_text_csv_binds_by_header_name(spark, tmp_path):
                    ("2024-03-03", "2", "7", "1.25", "op1")]
 
 
+def test_small_csv_files_bring_their_headers(spark, tmp_path):
+    for i, header in enumerate(("date,tpu,reactor,algae_density", "reactor,date,algae_density,tpu")):
+        (tmp_path / f"{i}.csv").write_text(f"{header}\n1,2,3,4\n")
+    df = read_text_csv(spark, str(tmp_path))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert sorted(r.date for r in df.collect()) == ["1", "2"]
+
+
 def test_large_csv_files_are_split(spark, tmp_path):
     size = "spark.sql.files.maxPartitionBytes"
     for name, header in (("a", "date,tpu,reactor,algae_density"), ("b", "reactor,date,algae_density,tpu")):
