@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from culturelake.plans import lake
 from culturelake.session import fresh_dir
 from culturelake.sinks import tables, writers
 from culturelake.sources.lake import read_lake_range, read_text_csv
@@ -103,6 +104,22 @@ def test_small_csv_files_bring_their_headers(spark, tmp_path):
     assert sorted(r.date for r in df.collect()) == ["1", "2"]
 
 
+def test_small_and_large_csv_files_load_together(spark, tmp_path):
+    size = "spark.sql.files.maxPartitionBytes"
+    (tmp_path / "large.csv").write_text("date,tpu,reactor,algae_density\n" + "2024-05-01,1,2,0.5\n" * 5000)
+    (tmp_path / "small.csv").write_text("\ufeffreactor,date,algae_density,tpu\r\n7,2024-05-02,NaN,3\r\n\r\n", newline="")
+    schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("reactor", T.IntegerType()), T.StructField("algae_density", T.DoubleType())])
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        table = lake.load_csv_to_table(spark, str(tmp_path), "mixed_sizes", schema, "replace", fresh_dir(spark, "tables"))
+    finally:
+        spark.conf.set(size, before)
+    assert {tuple(r) for r in table.groupBy(*table.columns).count().collect()} == {
+        (dt.date(2024, 5, 1), 2, 0.5, 5000), (dt.date(2024, 5, 2), 7, None, 1)
+    }
+
+
 def test_large_csv_files_are_split(spark, tmp_path):
     size = "spark.sql.files.maxPartitionBytes"
     for name, header in (("a", "date,tpu,reactor,algae_density"), ("b", "reactor,date,algae_density,tpu")):
