@@ -134,3 +134,11 @@ def test_daily_agg_after_dedupe_counts_one_record(spark):
     row = density.density_daily_agg(kept).first()
     assert (row.avg_algae_density, row.min_algae_density, row.max_algae_density, row.records_cnt) == (1.4, 1.4, 1.4, 1)
     assert density.density_daily_agg(staged).first().records_cnt == 2
+
+
+def test_filters_do_not_parse_text_again(spark):
+    text = spark.createDataFrame([("2024-05-01", " 3 ", "4.0", "0.5"), ("2024-05-01", "3.5", "4", "0.5")], "date string, tpu string, reactor string, algae_density string")
+    clean = density.clean_density(text)
+    assert [(str(r.date), r.tpu, r.reactor, r.algae_density) for r in clean.collect()] == [("2024-05-01", 3, 4, 0.5)]
+    filters = [line for line in clean._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
