@@ -116,10 +116,11 @@ def write_medallion_layer(spark: SparkSession, base_dir: str, out_dir: str | Non
     whole = _dates_losing_reactors(silver, f"{root}/silver/flowcam")
     writers.write_partitioned(
         raw, f"{root}/bronze/flowcam", ["date", "tpu", "reactor"], fmt="csv",
-        options={**writers.CSV_OPTIONS, "compression": "gzip"}, whole=whole,
+        options={**writers.CSV_OPTIONS, "compression": "gzip"}, whole=whole, together=["date", "tpu"],
     )
     writers.write_partitioned(
-        silver, f"{root}/silver/flowcam", ["date", "tpu_id", "reactor_id"], options={"compression": "snappy"}, whole=whole
+        silver, f"{root}/silver/flowcam", ["date", "tpu_id", "reactor_id"], options={"compression": "snappy"}, whole=whole,
+        together=["date", "tpu_id"],
     )
     gold = density.tpu_daily_density(density.fact_density_daily(raw)).withColumnRenamed("measurement_date", "date")
     writers.write_partitioned(gold, f"{root}/gold/tpu_daily_density", ["date"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from culturelake.plans import lake
-from culturelake.session import fresh_dir
+from culturelake.session import fresh_dir, settings
 from culturelake.sinks import tables, writers
 from culturelake.sources.lake import read_lake_range, read_text_csv
 
@@ -33,6 +33,15 @@ def test_hot_partition_value_spreads_over_tasks(spark):
     assert files["hot"] > 2 and len(files) == 41 and spark.read.parquet(path).count() == 200_000
 
 
+def test_small_partitions_take_one_file_each(spark, tmp_path):
+    df = spark.range(0, 40_000, 1, 8).select((F.col("id") % 50).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k", "spark.sql.shuffle.partitions": "2"}):
+        writers.write_partitioned(df, str(tmp_path / "t"), ["k"])
+    files = [p for p in (tmp_path / "t").rglob("*") if p.is_file() and p.name != "_SUCCESS"]
+    assert len(files) == 50 and {p.suffix for p in files} == {".parquet"}
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 40_000
+
+
 def test_partitioned_writes_shuffle_once(spark):
     df = spark.range(100).select((F.col("id") % 7).alias("k"), "id")
     plan = writers.spread_by_keys(df, ["k"])._jdf.queryExecution().executedPlan().toString()
